@@ -42,9 +42,10 @@ def skew_split_join(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot: int = DEFAULT_MAX_HOT,
 ) -> DataFrame:
-    """``big`` joined to ``small`` on ``big_key == small_key`` (inner or left).
+    """``big`` joined to ``small`` on ``big_key == small_key``.
 
-    Both key columns are kept.  Rows of hot keys take a broadcast join; the
+    ``how`` is any join type that keeps each ``big`` row's fate local to its
+    key (inner, left, left_semi, left_anti).  Both key columns are kept.  Rows of hot keys take a broadcast join; the
     rest a shuffle join.
     """
     cond = F.col(big_key) == F.col(small_key)
