@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
@@ -21,10 +23,14 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     return v
