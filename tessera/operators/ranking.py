@@ -3,7 +3,8 @@
 ``global_position`` numbers any number of rows without pulling them into one
 task: a range exchange spreads the rows over partitions in key order, each
 partition numbers its rows locally, and a tiny per-partition count turns the
-local numbers into global ones.
+local numbers into global ones.  The numbered rows are checkpointed to the
+shared checkpoint folder, so the counts and the rows come from one stored copy.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ def global_position(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT))
+        # Stored once: the per-partition counts and the rows must see the
+        # same range partitioning, and the range exchange then runs once.
+        .checkpoint(eager=True)
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

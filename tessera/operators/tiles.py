@@ -37,7 +37,9 @@ def tile_pixels(spark: SparkSession, tiles: Sequence[tuple[int, int, int]]) -> D
     """``(zoom, tile_x, tile_y, px, py, lat, lon)`` for every pixel of ``tiles``."""
     per_tile = TILE_SIZE * TILE_SIZE
     coords = F.array(*[F.struct(F.lit(z).alias("z"), F.lit(x).alias("x"), F.lit(y).alias("y")) for z, x, y in tiles])
-    n = max(1, min(len(tiles) * 4, spark.sparkContext.defaultParallelism * 4))
+    # Every pixel costs the same (one pass over the observations), so spread
+    # them evenly over at least twice as many tasks as there are cores.
+    n = max(spark.sparkContext.defaultParallelism * 2, len(tiles) * 4)
     ids = spark.range(0, len(tiles) * per_tile, 1, n)
     t = F.element_at(coords, (F.col("id") / per_tile).cast("int") + 1)
     pix = ids.select(
@@ -66,7 +68,7 @@ def render_world(averages: DataFrame, year: int, stops: Sequence[Stop]) -> DataF
     """``(x, y, r, g, b, a)`` of a 360 x 180 image: pixel (x, y) shows
     (90 - y, x - 180), interpolated from the year's observations."""
     spark = averages.sparkSession
-    ids = spark.range(0, 360 * 180, 1, spark.sparkContext.defaultParallelism)
+    ids = spark.range(0, 360 * 180, 1, spark.sparkContext.defaultParallelism * 2)
     targets = ids.select(
         F.lit(year).alias("year"),
         (F.col("id") % 360).cast("int").alias("x"),
