@@ -61,3 +61,9 @@ def spellable_words(
     spark: SparkSession, tables_dir: str, phrases: Sequence[str] = tuple(ops.DEFAULT_PHRASES)
 ) -> DataFrame:
     return ops.spellable_words(_words(spark, tables_dir), phrases)
+
+
+def sentence_anagrams(
+    spark: SparkSession, tables_dir: str, phrases: Sequence[str] = tuple(ops.DEFAULT_PHRASES)
+) -> DataFrame:
+    return ops.sentence_anagrams(_words(spark, tables_dir), phrases)

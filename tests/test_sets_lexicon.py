@@ -62,3 +62,42 @@ def test_spellable_remainder(spark):
 def test_against_sql(spark, request, where, job, sql):
     tables = request.getfixturevalue(where)
     assert_same(job(spark, tables), sql, tables)
+
+
+def _brute_anagrams(words, phrase):
+    from collections import Counter
+    target = Counter(phrase.replace(" ", "").lower())
+    dictionary = sorted(set(words))
+    out = []
+
+    def go(left, acc):
+        if not left:
+            out.append(tuple(acc))
+            return
+        for w in dictionary:
+            c = Counter(ch.lower() for ch in w)
+            if c and all(left[k] >= v for k, v in c.items()):
+                go(left - c, acc + [w])
+
+    go(target, [])
+    return sorted(out)
+
+
+def test_sentence_anagrams_brute_force(spark):
+    vocab = ["a", "ab", "ba", "Ba", "b", "abc", "c", "cab", "x y", "zz"]
+    words = spark.createDataFrame([(w,) for w in vocab], "word string")
+    got = lex.sentence_anagrams(words, ["ab c", "zzz", " "]).collect()
+    by_phrase = {}
+    for r in got:
+        by_phrase.setdefault(r.phrase, []).append(tuple(r.words))
+    assert sorted(by_phrase["ab c"]) == _brute_anagrams(vocab, "ab c")
+    assert "zzz" not in by_phrase
+    assert by_phrase[" "] == [()]
+
+
+def test_sentence_anagrams_on_table(spark, sf_small):
+    rows = lex_plans.sentence_anagrams(spark, sf_small).collect()
+    vocab = [r.word for r in lex_plans.read_word_list(spark, sf_small).collect()]
+    for phrase in lex.DEFAULT_PHRASES:
+        got = sorted(tuple(r.words) for r in rows if r.phrase == phrase)
+        assert got == _brute_anagrams(vocab, phrase)
