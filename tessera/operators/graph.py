@@ -4,15 +4,20 @@ Each level is one join of the frontier with the edges (pre-partitioned by
 ``src`` and stored once, so only the frontier moves), an anti join with the
 states already reached, and an aggregate per new state that combines
 map-side, so a hub that many states lead to costs one partial row per task.
-Every level is checkpointed to the shared checkpoint folder, which bounds the
-lineage and lets a lost executor's work restart from the last level.
+Every level is appended to a table partitioned by hop count in a folder of
+the shared checkpoint storage: the visited set is that table, the next
+frontier is its newest partition, and the lineage never grows past one level,
+so a lost executor's work restarts from the stored levels.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import new_output_dir
+
 MAX_LEVELS = 10_000
 
 
@@ -30,58 +35,70 @@ def expand_frontier(moves: DataFrame, frontier: DataFrame, visited: DataFrame) -
     return fresh.groupBy(F.col("dst").alias("state")).agg(F.min("move").alias("move"))
 
 
-def reachable_states(moves: DataFrame, start: int) -> DataFrame:
-    """``(state, hops)`` for every state reachable from ``start``."""
+class _Levels:
+    """BFS levels stored as ``<root>/hops=<h>`` partitions of one table."""
+
+    def __init__(self, spark, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root, schema
+
+    def append(self, level: DataFrame) -> None:
+        level.write.mode("append").partitionBy("hops").parquet(self.root)
+
+    def level(self, hops: int) -> DataFrame | None:
+        """The states first reached at ``hops``, or None when there are none."""
+        body = ", ".join(c for c in self.schema.split(", ") if not c.startswith("hops "))
+        try:
+            return self.spark.read.schema(body).parquet(f"{self.root}/hops={hops}")
+        except AnalysisException:
+            return None
+
+    def all(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.root)
+
+
+def _search(moves: DataFrame, start: int, with_paths: bool, work_dir: str | None) -> DataFrame:
     spark = moves.sparkSession
-    edges = _edges(moves, with_labels=False)
-    frontier = spark.createDataFrame([(start,)], "state bigint")
-    levels = [frontier.select("state", F.lit(0).alias("hops"))]
-    seen = frontier
+    edges = _edges(moves, with_labels=with_paths)
+    schema = "state bigint, path array<string>, hops int" if with_paths else "state bigint, hops int"
+    levels = _Levels(spark, f"{work_dir or new_output_dir(spark, 'state_search')}/levels", schema)
+    first = [(start, [], 0)] if with_paths else [(start, 0)]
+    levels.append(spark.createDataFrame(first, schema))
+    frontier = levels.level(0)
     for hops in range(1, MAX_LEVELS + 1):
-        nxt = (
-            edges.join(frontier.select(F.col("state").alias("src")), "src", "left_semi")
-            .select(F.col("dst").alias("state"))
-            .distinct()
-            .join(seen, "state", "left_anti")
-            .checkpoint(eager=True)
-        )
-        if nxt.isEmpty():
+        seen = levels.all().select("state")
+        if with_paths:
+            step = (
+                edges.join(frontier.withColumnRenamed("state", "src"), "src")
+                .join(seen.withColumnRenamed("state", "dst"), "dst", "left_anti")
+                .groupBy(F.col("dst").alias("state"))
+                .agg(F.min(F.concat("path", F.array("move"))).alias("path"))
+            )
+        else:
+            step = (
+                edges.join(frontier.select(F.col("state").alias("src")), "src", "left_semi")
+                .select(F.col("dst").alias("state"))
+                .distinct()
+                .join(seen, "state", "left_anti")
+            )
+        levels.append(step.withColumn("hops", F.lit(hops)))
+        frontier = levels.level(hops)
+        if frontier is None:
             break
-        levels.append(nxt.select("state", F.lit(hops).alias("hops")))
-        seen = seen.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("state", F.col("hops").cast("int"))
+    out = levels.all()
+    cols = ["state", F.col("hops").cast("int").alias("hops")] + (["path"] if with_paths else [])
+    return out.select(*cols)
+
+
+def reachable_states(moves: DataFrame, start: int, work_dir: str | None = None) -> DataFrame:
+    """``(state, hops)`` for every state reachable from ``start``."""
+    return _search(moves, start, with_paths=False, work_dir=work_dir)
 
 
-def shortest_paths(moves: DataFrame, start: int) -> DataFrame:
+def shortest_paths(moves: DataFrame, start: int, work_dir: str | None = None) -> DataFrame:
     """``(state, hops, path)``: the least label list among shortest paths.
 
     Among paths of equal length the least list extends the least list of a
     predecessor, so each level keeps one path per state: the ``min`` over
     ``parent_path + [move]``.
     """
-    spark = moves.sparkSession
-    edges = _edges(moves, with_labels=True)
-    frontier = spark.createDataFrame([(start, [])], "state bigint, path array<string>")
-    levels = [frontier.select("state", F.lit(0).alias("hops"), "path")]
-    seen = frontier.select("state")
-    for hops in range(1, MAX_LEVELS + 1):
-        nxt = (
-            edges.join(frontier.withColumnRenamed("state", "src"), "src")
-            .join(seen.withColumnRenamed("state", "dst"), "dst", "left_anti")
-            .groupBy(F.col("dst").alias("state"))
-            .agg(F.min(F.concat("path", F.array("move"))).alias("path"))
-            .checkpoint(eager=True)
-        )
-        if nxt.isEmpty():
-            break
-        levels.append(nxt.select("state", F.lit(hops).alias("hops"), "path"))
-        seen = seen.unionByName(nxt.select("state")).checkpoint(eager=True)
-        frontier = nxt
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("state", F.col("hops").cast("int"), "path")
+    return _search(moves, start, with_paths=True, work_dir=work_dir)

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Activity-column prefixes of the three groups; the first matching prefix wins,
 # tested in this order: primary needs, then work, then other activities.
@@ -130,3 +131,41 @@ def time_usage_grouped(summary: DataFrame) -> DataFrame:
     return sums.select(
         *GROUP_KEYS, *[_rounded_mean_hours(f"_s_{m}", "_n").alias(m) for m in measures]
     ).orderBy(*GROUP_KEYS)
+
+
+# The typed summary row: column names, order and types.
+SUMMARY_SCHEMA = StructType(
+    [StructField(c, StringType(), True) for c in GROUP_KEYS]
+    + [StructField(c, DoubleType(), True) for c in ("primary_needs", "work", "other")]
+)
+
+
+def time_usage_summary_typed(summary: DataFrame) -> DataFrame:
+    """The summary bound to :data:`SUMMARY_SCHEMA` (names, order and types
+    are checked and cast by Spark's ``DataFrame.to``)."""
+    return summary.to(SUMMARY_SCHEMA)
+
+
+def time_usage_grouped_typed(summary: DataFrame) -> DataFrame:
+    """:func:`time_usage_grouped` over the typed summary."""
+    return time_usage_grouped(time_usage_summary_typed(summary))
+
+
+GROUPED_SQL_TEXT = """
+SELECT working, sex, age,
+  signum(p) * ((2 * abs(p) + CAST(n AS DECIMAL(38,0)) * 6000000) div (2 * CAST(n AS DECIMAL(38,0)) * 6000000)) / 10.0 AS primary_needs,
+  signum(w) * ((2 * abs(w) + CAST(n AS DECIMAL(38,0)) * 6000000) div (2 * CAST(n AS DECIMAL(38,0)) * 6000000)) / 10.0 AS work,
+  signum(o) * ((2 * abs(o) + CAST(n AS DECIMAL(38,0)) * 6000000) div (2 * CAST(n AS DECIMAL(38,0)) * 6000000)) / 10.0 AS other
+FROM (
+  SELECT working, sex, age, count(*) AS n,
+    sum(CAST(round(primary_needs * 60000000.0) AS DECIMAL(38,0))) AS p,
+    sum(CAST(round(work * 60000000.0) AS DECIMAL(38,0))) AS w,
+    sum(CAST(round(other * 60000000.0) AS DECIMAL(38,0))) AS o
+  FROM {summary} GROUP BY working, sex, age)
+ORDER BY working, sex, age"""
+
+
+def time_usage_grouped_sql(summary: DataFrame) -> DataFrame:
+    """:func:`time_usage_grouped` written as Spark SQL over the summary."""
+    out = summary.sparkSession.sql(GROUPED_SQL_TEXT, summary=summary)
+    return out.select(*GROUP_KEYS, *[F.col(c).cast("double").alias(c) for c in ("primary_needs", "work", "other")])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.colors import Stop, pack_rgba, rgb
+from tessera.functions.colors import Stop, rgb
 from tessera.functions.geo import tile_lat, tile_lon
 from tessera.operators.spatial import bilinear, idw
 
@@ -206,7 +206,7 @@ def tile_manifest(requests: DataFrame, layers: Sequence[tuple[str, int, int]] =
     table = spark.createDataFrame(list(layers), "layer string, first_year int, last_year int")
     joined = requests.join(F.broadcast(table), "layer", "left")
     n = F.when(F.col("zoom").between(0, 3), F.pow(F.lit(2), F.col("zoom")).cast("int"))
-    valid: object = (
+    valid = (
         F.col("first_year").isNotNull() & F.col("year").isNotNull()
         & F.col("zoom").between(0, 3)
         & F.col("tile_x").between(0, n - 1) & F.col("tile_y").between(0, n - 1)

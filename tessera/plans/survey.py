@@ -86,3 +86,13 @@ def time_usage_grouped(spark: SparkSession, tables_dir: str, out_dir: str | None
     checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     grouped = ops.time_usage_grouped(ops.time_usage_summary(checked.valid))
     return write_table(grouped.coalesce(1), f"{out}/summary").orderBy(*ops.GROUP_KEYS)
+
+
+def time_usage_grouped_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hours per group, computed by the Spark SQL form of the aggregate."""
+    return ops.time_usage_grouped_sql(ops.time_usage_summary(survey(spark, tables_dir).valid))
+
+
+def time_usage_grouped_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hours per group over the summary bound to its fixed schema."""
+    return ops.time_usage_grouped_typed(ops.time_usage_summary(survey(spark, tables_dir).valid))

@@ -42,3 +42,17 @@ def test_bands(spark):
 def test_against_sql(spark, request, where, job, sql):
     tables = request.getfixturevalue(where)
     assert_same(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_three_forms_agree(spark, request, where):
+    tables = request.getfixturevalue(where)
+    forms = [plans.time_usage_grouped(spark, tables), plans.time_usage_grouped_sql(spark, tables),
+             plans.time_usage_grouped_typed(spark, tables)]
+    rows = [[tuple(r) for r in f.collect()] for f in forms]
+    assert rows[0] == rows[1] == rows[2]
+
+
+def test_typed_summary_schema(spark, sf_small):
+    typed = ops.time_usage_summary_typed(plans.time_usage_summary(spark, sf_small))
+    assert [f.name for f in typed.schema] == ["working", "sex", "age", "primary_needs", "work", "other"]
