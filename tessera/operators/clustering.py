@@ -128,6 +128,24 @@ def nearest(centroids: Sequence[tuple[int, int]], x: str = "x", y: str = "y") ->
     return F.array_min(F.array(*dists))["i"].cast("int")
 
 
+def nearest_by_array(centroids: Sequence[tuple[int, int]], x: str = "x", y: str = "y") -> Column:
+    """Like :func:`nearest`, with the centroids as one array value.
+
+    The array folds to a single constant, so the generated code is the same
+    whatever the centroids are: a loop of rounds compiles it once.
+    """
+    table = F.array(*[F.struct(F.lit(int(cx)).cast("bigint").alias("cx"), F.lit(int(cy)).cast("bigint").alias("cy"))
+                      for cx, cy in centroids])
+    px, py = _exact(x), _exact(y)
+
+    def scored(c: Column, i: Column) -> Column:
+        dx = px - c["cx"].cast("decimal(38,0)")
+        dy = py - c["cy"].cast("decimal(38,0)")
+        return F.struct((dx * dx + dy * dy).alias("d"), i.alias("i"))
+
+    return F.array_min(F.transform(table, scored))["i"].cast("int")
+
+
 def assign_clusters(vectors: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     """``(qid, x, y, cluster)`` with the nearest centroid's number."""
     return vectors.select("qid", "x", "y", nearest(centroids).alias("cluster"))
@@ -160,7 +178,7 @@ def lloyd_round(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> Roun
     keep their centroid.
     """
     sums = (
-        points.select("x", "y", "w", nearest(centroids).alias("cluster"))
+        points.select("x", "y", "w", nearest_by_array(centroids).alias("cluster"))
         .groupBy("cluster")
         .agg(
             F.sum(_exact("x") * _exact("w")).alias("sx"),
