@@ -142,6 +142,37 @@ def _np_pack(r, g, b, a) -> np.ndarray:
     return np.where(packed >= 2**31, packed - 2**32, packed).astype(np.int32)
 
 
+def _grid_array(lat: np.ndarray, lon: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """A 180 x 360 array: row ``90 - lat`` (lat 90..-89), column ``lon + 180``."""
+    grid = np.full((180, 360), np.nan)
+    grid[(90 - lat).astype(int), (lon + 180).astype(int)] = value
+    return grid
+
+
+def render_grid_tiles(grid: np.ndarray, tiles: Sequence[tuple[int, int, int]], axes: dict, stops: Sequence[Stop]) -> list[np.ndarray]:
+    """Packed RGBA pixels (row-major, ``px + 256 py``) of each tile, resampled
+    bilinearly from ``grid`` with the same arithmetic as :func:`render_grid_tile`."""
+
+    def cell(lat, lon):
+        lon = np.where(lon >= 180, lon - 360, lon)
+        return grid[(90 - lat).astype(int), (lon + 180).astype(int)]
+
+    out = []
+    for t in tiles:
+        lats, lons = axes[t]
+        lat = np.repeat(lats, TILE_SIZE)  # index px + 256 py: py is the slow axis
+        lon = np.tile(lons, TILE_SIZE)
+        clat, flat = np.ceil(lat), np.floor(lat)
+        flon, clon = np.floor(lon), np.ceil(lon)
+        x, y = lon - flon, clat - lat
+        d00, d01 = cell(clat, flon), cell(flat, flon)
+        d10, d11 = cell(clat, clon), cell(flat, clon)
+        v = d00 * (1 - x) * (1 - y) + d10 * x * (1 - y) + d01 * (1 - x) * y + d11 * x * y
+        r, g, b = _np_colour(v, stops)
+        out.append(_np_pack(r, g, b, np.full(v.shape, TILE_ALPHA, np.int64)))
+    return out
+
+
 def pyramid(
     grids: DataFrame,
     stops_by_layer: dict[str, Sequence[Stop]],
@@ -161,33 +192,17 @@ def pyramid(
 
     def render(pdf: pd.DataFrame) -> pd.DataFrame:
         layer, year = pdf["layer"].iloc[0], int(pdf["year"].iloc[0])
-        grid = np.full((180, 360), np.nan)  # row 90 - lat (lat 90..-89), column lon + 180
-        grid[(90 - pdf["lat"].to_numpy()).astype(int), (pdf["lon"].to_numpy() + 180).astype(int)] = pdf["value"].to_numpy()
-
-        def cell(lat, lon):
-            lon = np.where(lon >= 180, lon - 360, lon)
-            ok = (lat <= 90) & (lat >= -89)
-            vals = np.full(lat.shape, np.nan)
-            vals[ok] = grid[(90 - lat[ok]).astype(int), (lon[ok] + 180).astype(int)]
-            return vals
-
-        out = []
-        for (z, tx, ty) in tiles:
-            lats, lons = axes[(z, tx, ty)]
-            lat = np.repeat(lats, TILE_SIZE)  # index px + 256 py: py is the slow axis
-            lon = np.tile(lons, TILE_SIZE)
-            clat, flat = np.ceil(lat), np.floor(lat)
-            flon, clon = np.floor(lon), np.ceil(lon)
-            x, y = lon - flon, clat - lat
-            d00, d01 = cell(clat, flon), cell(flat, flon)
-            d10, d11 = cell(clat, clon), cell(flat, clon)
-            v = d00 * (1 - x) * (1 - y) + d10 * x * (1 - y) + d01 * (1 - x) * y + d11 * x * y
-            r, g, b = _np_colour(v, stops[layer])
-            out.append((layer, year, z, tx, ty, _np_pack(r, g, b, np.full(v.shape, TILE_ALPHA, np.int64))))
-        return pd.DataFrame(out, columns=["layer", "year", "zoom", "tile_x", "tile_y", "pixels"])
+        grid = _grid_array(pdf["lat"].to_numpy(), pdf["lon"].to_numpy(), pdf["value"].to_numpy())
+        pixels = render_grid_tiles(grid, tiles, axes, stops[layer])
+        rows = [(layer, year, z, tx, ty, p) for (z, tx, ty), p in zip(tiles, pixels)]
+        return pd.DataFrame(rows, columns=["layer", "year", "zoom", "tile_x", "tile_y", "pixels"])
 
     schema = "layer string, year int, zoom int, tile_x int, tile_y int, pixels array<int>"
-    return grids.select("layer", "year", "lat", "lon", "value").groupBy("layer", "year").applyInPandas(render, schema)
+    # A grid is small in bytes but costs ~85 tile renders, so size the
+    # partitions by groups, not bytes: an explicit count is not coalesced.
+    n = max(spark.sparkContext.defaultParallelism * 2, 64)
+    by_group = grids.select("layer", "year", "lat", "lon", "value").repartition(n, "layer", "year")
+    return by_group.groupBy("layer", "year").applyInPandas(render, schema)
 
 
 # Map layers and the years they cover.
