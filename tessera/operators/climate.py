@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import skew_split_join
+from tessera.operators.joins import DEFAULT_HOT_ROWS, skew_split_join
 
 BROADCAST_ROWS = 2_000_000
 
@@ -40,14 +40,19 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def locate(readings: DataFrame, stations: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def locate(
+    readings: DataFrame,
+    stations: DataFrame,
+    max_broadcast_rows: int = BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """``(station_key, reading_date, lat, lon, temp_c)`` for readings of known
     stations; a key listed twice yields two rows."""
     st = stations.select(F.col("station_key").alias("_sk"), "lat", "lon")
     if fits_broadcast(st, max_broadcast_rows):
         joined = readings.join(F.broadcast(st), F.col("station_key") == F.col("_sk"))
     else:
-        joined = skew_split_join(readings, st, "station_key", "_sk")
+        joined = skew_split_join(readings, st, "station_key", "_sk", hot_rows=hot_rows)
     return joined.select("station_key", "reading_date", "lat", "lon", "temp_c")
 
 

@@ -138,3 +138,23 @@ def test_against_sql(spark, request, where, job, sql):
 ])
 def test_grids_against_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small, rel=1e-7, abs_=1e-7)
+
+
+def test_locate_without_broadcast_splits_hot_station(spark, sf_mid):
+    valid = plans.readings(spark, sf_mid).valid
+    st = plans.stations(spark, sf_mid)
+    broadcast = climate.locate(valid, st)
+    split = climate.locate(valid, st, max_broadcast_rows=0, hot_rows=1000)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, broadcast.collect()))
+
+
+def test_interpolation_without_broadcast(spark, sf_small):
+    obs = plans.averages(spark, sf_small).where("year = 2010")
+    targets = spark.createDataFrame([(2010, float(a), float(b)) for a in range(-80, 90, 20) for b in range(-180, 180, 45)],
+                                    "year int, t_lat double, t_lon double")
+    keys = ["year", "t_lat", "t_lon"]
+    a = {tuple(r[:3]): r.temp_c for r in spatial.idw(targets, obs, keys).collect()}
+    b = {tuple(r[:3]): r.temp_c for r in spatial.idw(targets, obs, keys, max_broadcast_rows=7).collect()}
+    assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-9) for k in a)
+    lo, hi = obs.agg(F.min("temp_c"), F.max("temp_c")).first()
+    assert all(lo - 1e-9 <= v <= hi + 1e-9 for v in a.values())

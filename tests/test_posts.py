@@ -97,3 +97,11 @@ def test_json_lines_round_trip(spark, sf_mid):
 def test_against_sql(spark, request, where, job, sql):
     tables = request.getfixturevalue(where)
     assert_same(job(spark, tables), sql, tables)
+
+
+def test_merges_do_not_depend_on_partitioning(spark, sf_mid):
+    posts = plans.valid_posts(spark, sf_mid)
+    one = posts.coalesce(1)
+    many = posts.repartition(17, "seq")
+    for op in (ops.dedup_first, ops.union_feeds):
+        assert sorted(map(tuple, op(one).collect())) == sorted(map(tuple, op(many).collect()))
