@@ -24,8 +24,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 
 
 def haversine_from_parts(dlat: Column, dlon: Column, cos1: Column, cos2: Column) -> Column:
-    """The same distance from radian differences and precomputed cosines."""
-    a = F.pow(F.sin(dlat / 2), 2) + cos1 * cos2 * F.pow(F.sin(dlon / 2), 2)
+    """The same distance from radian differences and precomputed cosines.
+
+    Squares are plain products: bit-for-bit what ``pow(x, 2)`` returns, at a
+    fraction of its cost in the per-pair loop.
+    """
+    half_lat, half_lon = F.sin(dlat / 2), F.sin(dlon / 2)
+    a = half_lat * half_lat + cos1 * cos2 * (half_lon * half_lon)
     a = F.least(a, F.lit(1.0))
     return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
