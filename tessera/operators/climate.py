@@ -1,6 +1,6 @@
 """From readings to located yearly averages.
 
-Stations are a reference table of bounded size (tens of thousands of rows):
+Stations are a registry of bounded size (tens of thousands of rows):
 the join broadcasts them after checking their row count, so the station
 holding a tenth of all readings adds no skew; beyond the bound the join splits
 hot stations off (see :mod:`tessera.operators.joins`).
