@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.colors import Stop, rgb
+from tessera.functions.colors import Stop, pack_rgba, rgb
 from tessera.functions.geo import tile_lat, tile_lon
 from tessera.operators.spatial import bilinear, idw
 
@@ -205,6 +205,41 @@ def pyramid(
     return by_group.groupBy("layer", "year").applyInPandas(render, schema)
 
 
+def pyramid_direct(
+    averages: DataFrame,
+    stops: Sequence[Stop],
+    years: Sequence[int] | None = None,
+    zooms: Sequence[int] = ZOOMS,
+) -> DataFrame:
+    """``(year, zoom, tile_x, tile_y, pixels)``: tiles interpolated straight
+    from each year's observations (no grid in between, no distance cut-off).
+
+    Every pixel of every tile and year is a target of the inverse-distance
+    estimate, so the cost is pixels x observations; the per-tile arrays are
+    assembled from 65,536 indexed pixels per tile, a bounded group.
+    """
+    spark = averages.sparkSession
+    if years is None:
+        years = sorted(r[0] for r in averages.select("year").distinct().collect())
+    if not years:
+        return spark.createDataFrame([], "year int, zoom int, tile_x int, tile_y int, pixels array<int>")
+    pix = tile_pixels(spark, pyramid_tiles(zooms))
+    targets = pix.select(
+        F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"),
+        "zoom", "tile_x", "tile_y", "px", "py", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
+    )
+    keys = ["year", "zoom", "tile_x", "tile_y", "px", "py"]
+    values = idw(targets, averages.where(F.col("year").isin([int(y) for y in years])), keys)
+    r, g, b = rgb(F.col("temp_c"), stops)
+    packed = values.select(
+        "year", "zoom", "tile_x", "tile_y",
+        F.struct((F.col("px") + F.col("py") * TILE_SIZE).alias("i"), pack_rgba(r, g, b, F.lit(TILE_ALPHA)).alias("p")).alias("_px"),
+    )
+    return packed.groupBy("year", "zoom", "tile_x", "tile_y").agg(
+        F.transform(F.array_sort(F.collect_list("_px")), lambda e: e["p"]).alias("pixels")
+    )
+
+
 # Map layers and the years they cover.
 LAYERS = [("temperatures", 1975, 2015), ("deviations", 1975, 2015)]
 

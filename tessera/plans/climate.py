@@ -302,6 +302,22 @@ def tile_pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/tiles").select("layer", "year", "zoom", "tile_x", "tile_y", "pixels")
 
 
+def tile_pyramid_direct(
+    spark: SparkSession,
+    tables_dir: str,
+    years: Sequence[int] | None = None,
+    zooms: Sequence[int] = tiles.ZOOMS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Temperature tiles interpolated straight from observations, for every
+    year with observations (or the given years) and zoom; writes each tile
+    under ``year/zoom/x/y`` and returns the written tiles."""
+    out = output_dir(spark, "tile_pyramid_direct", out_dir)
+    rendered = tiles.pyramid_direct(averages(spark, tables_dir), TEMPERATURE_STOPS, years, zooms)
+    rendered.write.mode("overwrite").partitionBy("year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
+    return spark.read.parquet(f"{out}/tiles").select("year", "zoom", "tile_x", "tile_y", "pixels")
+
+
 def tile_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve tile requests; invalid ones are quarantined."""
     manifest, bad = tiles.tile_manifest(read_table(spark, tables_dir, "tile_requests"))

@@ -158,3 +158,49 @@ def test_interpolation_without_broadcast(spark, sf_small):
     assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-9) for k in a)
     lo, hi = obs.agg(F.min("temp_c"), F.max("temp_c")).first()
     assert all(lo - 1e-9 <= v <= hi + 1e-9 for v in a.values())
+
+
+def test_direct_tile_matches_render_tile(spark, sf_small):
+    got = plans.tile_pyramid_direct(spark, sf_small, years=[2015], zooms=[0]).collect()
+    assert len(got) == 1 and len(got[0].pixels) == 65536
+    single = {(r.px, r.py): (r.r, r.g, r.b, r.a) for r in plans.render_tile(spark, sf_small).collect()}
+    unpacked = {(i % 256, i // 256): ((p >> 24) & 255, (p >> 16) & 255, (p >> 8) & 255, p & 255)
+                for i, p in enumerate(got[0].pixels)}
+    assert unpacked == single
+
+
+def _py_colour(v, stops):
+    ordered = sorted(stops, key=lambda s: s[0])
+    if math.isnan(v) or v <= ordered[0][0]:
+        return ordered[0][1]
+    if v >= ordered[-1][0]:
+        return ordered[-1][1]
+    for (v0, c0), (v1, c1) in zip(ordered, ordered[1:]):
+        if v < v1:
+            return tuple(int(math.floor(a + (b - a) * (v - v0) / (v1 - v0) + 0.5)) for a, b in zip(c0, c1))
+
+
+def _py_idw(lat, lon, obs):
+    num = den = 0.0
+    for olat, olon, t in obs:
+        p1, p2 = math.radians(lat), math.radians(olat)
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(olon) - math.radians(lon)) / 2) ** 2
+        d = 2 * 6372800.0 * math.atan2(math.sqrt(min(a, 1.0)), math.sqrt(1 - min(a, 1.0)))
+        if d == 0:
+            return t
+        num += t / d**3
+        den += 1 / d**3
+    return num / den
+
+
+def test_render_tile_brute_force(spark, sf_small):
+    obs = [(r.lat, r.lon, r.temp_c) for r in plans.averages(spark, sf_small).where("year = 2015").collect()]
+    tile = (1, 1, 0)
+    got = {(r.px, r.py): (r.r, r.g, r.b, r.a) for r in plans.render_tile(spark, sf_small, tile=tile).collect()}
+    z, tx, ty = tile
+    for px, py in [(0, 0), (17, 200), (128, 128), (255, 3), (90, 255)]:
+        lon = 360 * (tx + px / 256) / 2**z - 180
+        lat = math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * (ty + py / 256) / 2**z))))
+        want = _py_colour(_py_idw(lat, lon, obs), TEMPERATURE_STOPS)
+        r, g, b, a = got[(px, py)]
+        assert a == 127 and all(abs(x - y) <= 1 for x, y in zip((r, g, b), want))
