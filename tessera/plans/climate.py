@@ -41,7 +41,7 @@ _DIST_SQL = """2 * 6372800.0 * atan2(sqrt(least(pow(sin((radians(a.lat) - radian
     sqrt(1 - least(pow(sin((radians(a.lat) - radians(t.t_lat)) / 2), 2)
       + cos(radians(t.t_lat)) * cos(radians(a.lat)) * pow(sin((radians(a.lon) - radians(t.t_lon)) / 2), 2), 1.0)))"""
 
-_IDW_SQL = """coalesce(arg_min(temp_c, (lat, lon)) FILTER (WHERE d = 0),
+_IDW_SQL = """coalesce(max(temp_c) FILTER (WHERE d = 0),
          sum(temp_c / pow(d, 3)) FILTER (WHERE d > 0) / sum(1 / pow(d, 3)) FILTER (WHERE d > 0))"""
 
 READ_STATIONS_SQL = f"WITH {CLIMATE_CTES_SQL} SELECT station_key, lat, lon FROM st"
@@ -67,14 +67,29 @@ pairs AS (SELECT t.t_lat, t.t_lon, a.lat, a.lon, a.temp_c, {_DIST_SQL} AS d FROM
           WHERE a.year = 2000)
 SELECT 2000 AS year, t_lat AS lat, t_lon AS lon, {_IDW_SQL} AS temp_c FROM pairs GROUP BY t_lat, t_lon"""
 
-_GRID_SQL = f"""
-cells AS (SELECT (90 - i // 360)::INT AS lat, (i % 360 - 180)::INT AS lon FROM range(64800) r(i)),
-grid_pairs AS (SELECT a.year, c.lat AS g_lat, c.lon AS g_lon, a.lat, a.lon, a.temp_c,
-                 {_DIST_SQL.replace('t.t_lat', 'c.lat').replace('t.t_lon', 'c.lon')} AS d
-               FROM cells c, averages a WHERE a.year IN ({{years}})),
-grid AS (SELECT year, g_lat AS lat, g_lon AS lon, {_IDW_SQL} AS temp_c FROM grid_pairs GROUP BY ALL)"""
+def _grid_sql(years: str) -> str:
+    """SQL CTEs ending in ``grid(year, lat, lon, temp_c)``: the inverse-distance
+    estimate at every whole-degree cell for the years selected by ``years``.
 
-YEARLY_GRID_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_GRID_SQL.replace('{years}', 'SELECT DISTINCT year FROM averages')}
+    Averages are unique per (year, lat, lon), so at most one observation lies
+    at distance 0 from a cell; ``max`` over those rows is that observation.
+    """
+    return f"""
+cells AS (SELECT (90 - i // 360)::INT AS lat, (i % 360 - 180)::INT AS lon FROM range(64800) r(i)),
+gc AS (SELECT lat, lon, radians(lat) AS p, radians(lon) AS l, cos(radians(lat)) AS cp FROM cells),
+go AS (SELECT year, temp_c, radians(lat) AS p, radians(lon) AS l, cos(radians(lat)) AS cp FROM averages
+       WHERE year IN ({years})),
+grid_a AS (SELECT go.year, gc.lat, gc.lon, go.temp_c,
+             least(pow(sin((go.p - gc.p) / 2), 2) + gc.cp * go.cp * pow(sin((go.l - gc.l) / 2), 2), 1.0) AS a
+           FROM gc, go),
+grid_d AS (SELECT year, lat, lon, temp_c, 2 * 6372800.0 * atan2(sqrt(a), sqrt(1 - a)) AS d FROM grid_a),
+grid AS (SELECT year, lat, lon,
+           coalesce(max(temp_c) FILTER (WHERE d = 0),
+                    sum(temp_c / (d * d * d)) FILTER (WHERE d > 0) / sum(1 / (d * d * d)) FILTER (WHERE d > 0)) AS temp_c
+         FROM grid_d GROUP BY year, lat, lon)"""
+
+
+YEARLY_GRID_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_grid_sql('SELECT DISTINCT year FROM averages')}
 SELECT year, lat, lon, temp_c FROM grid"""
 
 def _temperature_colour_sql(v: str) -> str:
@@ -91,26 +106,26 @@ CASE WHEN isnan({v}) OR {v} <= -60 THEN [0, 0, 0] WHEN {v} >= 60 THEN [255, 255,
         WHERE {v} >= s0 AND {v} < s1) END"""
 
 
-COLORIZE_GRID_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_GRID_SQL.replace('{years}', '2015')},
+COLORIZE_GRID_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_grid_sql('2015')},
 coloured AS (SELECT lat, lon, {_temperature_colour_sql('temp_c')} AS c FROM grid)
 SELECT lat, lon, c[1] AS r, c[2] AS g, c[3] AS b FROM coloured"""
 
-RENDER_WORLD_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_GRID_SQL.replace('{years}', '2015')},
+RENDER_WORLD_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_grid_sql('2015')},
 coloured AS (SELECT lon + 180 AS x, 90 - lat AS y,
              {_temperature_colour_sql('temp_c')} AS c FROM grid)
 SELECT x::INT AS x, y::INT AS y, c[1] AS r, c[2] AS g, c[3] AS b, 255 AS a FROM coloured"""
 
 GRID_NORMALS_SQL = f"""WITH {CLIMATE_CTES_SQL},
-{_GRID_SQL.replace('{years}', 'SELECT DISTINCT year FROM averages WHERE year BETWEEN 1975 AND 1989')}
+{_grid_sql('SELECT DISTINCT year FROM averages WHERE year BETWEEN 1975 AND 1989')}
 SELECT lat, lon, avg(temp_c) AS temp_c FROM grid GROUP BY lat, lon"""
 
 GRID_DEVIATION_SQL = f"""WITH {CLIMATE_CTES_SQL},
-{_GRID_SQL.replace('{years}', 'SELECT DISTINCT year FROM averages WHERE year <= 2015')},
+{_grid_sql('SELECT DISTINCT year FROM averages WHERE year <= 2015')},
 normals AS (SELECT lat, lon, avg(temp_c) AS n FROM grid WHERE year BETWEEN 1975 AND 1989 GROUP BY lat, lon)
 SELECT g.year, g.lat, g.lon, g.temp_c - n.n AS deviation FROM grid g JOIN normals n USING (lat, lon)
 WHERE g.year BETWEEN 1990 AND 2015"""
 
-BILINEAR_RESAMPLE_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_GRID_SQL.replace('{years}', '2015')},
+BILINEAR_RESAMPLE_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_grid_sql('2015')},
 pts AS (SELECT * FROM (VALUES (0.5, 0.5), (47.3, 8.6), (-33.2, 179.5)) v(lat, lon)),
 k AS (SELECT lat, lon, ceil(lat)::INT AS clat, floor(lat)::INT AS flat,
              CASE WHEN floor(lon) >= 180 THEN floor(lon) - 360 ELSE floor(lon) END::INT AS flon,

@@ -9,6 +9,8 @@ import math
 import os
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -58,8 +60,44 @@ def rows_match(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return True
 
 
+def _flat(pdf) -> bool:
+    for c in pdf.columns:
+        if pdf[c].dtype == object and any(isinstance(v, (list, tuple, dict, np.ndarray)) for v in pdf[c].head(50)):
+            return False
+    return True
+
+
+def _sorted_frame(pdf):
+    keys = pdf.copy()
+    for c in keys.columns:
+        if pd.api.types.is_float_dtype(keys[c]):
+            keys[c] = keys[c].round(6)
+        elif keys[c].dtype == object:
+            keys[c] = keys[c].astype(str)
+    order = keys.sort_values(list(keys.columns), kind="mergesort").index
+    return pdf.loc[order].reset_index(drop=True)
+
+
+def _assert_same_frames(got, want, rel, abs_):
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    got, want = _sorted_frame(got), _sorted_frame(want)
+    for g, w in zip(got.columns, want.columns):
+        a, b = got[g], want[w]
+        if pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b) and not pd.api.types.is_bool_dtype(a):
+            ok = np.isclose(a.astype(float), b.astype(float), rtol=rel, atol=abs_, equal_nan=True)
+        else:
+            ok = (a.astype(str) == b.astype(str)).to_numpy()
+        assert ok.all(), f"column {g}: {int((~ok).sum())} rows differ, e.g. {a[~ok].head(3).tolist()} vs {b[~ok].head(3).tolist()}"
+
+
 def assert_same(df: DataFrame, sql: str, tables_dir: str, rel: float = 1e-9, abs_: float = 1e-9):
     """Assert ``df`` holds the same multiset of rows as ``sql`` (order ignored)."""
+    if len(df.columns) and not any(t.startswith(("array", "struct", "map", "timestamp", "date")) for _, t in df.dtypes):
+        got_pd = df.toPandas()
+        want_pd = duck(tables_dir).execute(sql).df()
+        if _flat(got_pd) and _flat(want_pd):
+            _assert_same_frames(got_pd, want_pd, rel, abs_)
+            return
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     con = duck(tables_dir)
     want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)

@@ -136,8 +136,8 @@ def test_against_sql(spark, request, where, job, sql):
     (plans.colorize_grid, plans.COLORIZE_GRID_SQL),
     (plans.render_world, plans.RENDER_WORLD_SQL),
 ])
-def test_grids_against_sql(spark, sf_small, job, sql):
-    assert_same(job(spark, sf_small), sql, sf_small, rel=1e-7, abs_=1e-7)
+def test_grids_against_sql(spark, sf_mid, job, sql):
+    assert_same(job(spark, sf_mid), sql, sf_mid, rel=1e-7, abs_=1e-7)
 
 
 def test_locate_without_broadcast_splits_hot_station(spark, sf_mid):
