@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import DEFAULT_HOT_ROWS, skew_split_join
 from tessera.sources.postings import ANSWER, QUESTION
 
+THREAD_COLUMNS = ["posting_type", "id", "parent_id", "score", "tag"]
+
 
 def unique_postings(valid: DataFrame) -> DataFrame:
-    """One posting per id."""
-    return valid.dropDuplicates(["id"])
+    """One posting per id.
+
+    Rows that share an id are copies, so a plain ``distinct`` over the
+    columns the thread jobs use collapses them: a hash aggregate whose
+    exchange the question and answer branches share, and the scan still
+    skips ``accepted_answer``.
+    """
+    return valid.select(*THREAD_COLUMNS).distinct()
 
 
 def questions(valid: DataFrame) -> DataFrame:

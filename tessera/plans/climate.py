@@ -3,16 +3,14 @@ normals, deviations, coloured images and map tiles."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.functions.colors import DEVIATION_STOPS, TEMPERATURE_STOPS
 from tessera.operators import climate, spatial, tiles
-from tessera.session import output_dir, read_table, write_table
+from tessera.session import commit_version, current_version, output_dir, read_table
 from tessera.sources.climate import Readings, parse_readings, parse_stations
 
 DEFAULT_TARGETS = [(0.0, 0.0), (45.0, 90.0), (-60.0, -120.0)]
@@ -184,23 +182,12 @@ def latest_daily_readings(spark: SparkSession, tables_dir: str, table_dir: str |
 
 
 def upsert_daily(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the daily table under ``root``.
+    """Merge ``batch`` into the versioned daily table under ``root``.
 
-    Every merge writes a complete new version folder and only then moves the
-    one-row ``head`` pointer to it, so a failed run never leaves a half-written
-    table behind and a rerun with the same rows changes nothing.
+    The merge keeps the latest arrival per station and day, so a rerun with
+    the same rows changes nothing; each merge commits a complete new version.
     """
-    current = None
-    try:
-        head = spark.read.parquet(f"{root}/head").first()
-        if head is not None:
-            current = spark.read.parquet(head["version"])
-    except AnalysisException:
-        current = None
-    version = f"{root}/versions/{uuid.uuid4().hex}"
-    merged = write_table(climate.merge_daily(current, batch), version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{root}/head")
-    return merged
+    return commit_version(spark, root, climate.merge_daily(current_version(spark, root), batch))
 
 
 def locate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,3 +62,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def current_version(spark: SparkSession, root: str, empty_schema: str | None = None) -> DataFrame | None:
+    """The version of the table under ``root`` that its ``head`` pointer names.
+
+    Without one (nothing committed yet) returns an empty table of
+    ``empty_schema``, or ``None`` when no schema is given.
+    """
+    try:
+        head = spark.read.parquet(f"{root}/head").first()
+    except AnalysisException:
+        head = None
+    if head is None:
+        return None if empty_schema is None else spark.createDataFrame([], empty_schema)
+    return spark.read.parquet(head["version"])
+
+
+def commit_version(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a complete new version under ``root``, then point
+    ``head`` at it, and return the stored version.
+
+    A failed write leaves ``head`` on the previous version, so readers never
+    see a half-written table.
+    """
+    version = f"{root}/versions/{uuid.uuid4().hex}"
+    stored = write_table(df, version)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{root}/head")
+    return stored

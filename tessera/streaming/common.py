@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import commit_version, current_version
+
+__all__ = ["commit_version", "current_version", "merge_into", "read_stream", "run_available", "table_pattern"]
+
 
 def table_pattern(tables_dir: str, name: str) -> str:
     """A file-source path matching exactly the table file ``name.parquet``.
@@ -26,28 +28,6 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def current_version(spark: SparkSession, root: str, empty_schema: str | None = None) -> DataFrame | None:
-    """The table version the ``head`` pointer under ``root`` names.
-
-    Without one (no batch has run yet) returns an empty table of
-    ``empty_schema``, or ``None`` when no schema is given.
-    """
-    try:
-        head = spark.read.parquet(f"{root}/head").first()
-    except AnalysisException:
-        head = None
-    if head is None:
-        return None if empty_schema is None else spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(head["version"])
-
-
-def commit_version(spark: SparkSession, root: str, df: DataFrame) -> None:
-    """Write ``df`` as a complete new version, then point ``head`` at it."""
-    version = f"{root}/versions/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{root}/head")
-
-
 def merge_into(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each batch into the table at ``root``.
 
