@@ -3,6 +3,7 @@ normals, deviations, coloured images and map tiles."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,8 +167,8 @@ def read_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Valid readings; impossible dates quarantined, out-of-range rows counted."""
     parsed = readings(spark, tables_dir)
     out = output_dir(spark, "read_readings", out_dir)
-    parsed.bad_dates.write.mode("overwrite").parquet(f"{out}/quarantine")
-    parsed.out_of_range.agg(F.count(F.lit(1)).alias("out_of_range")).write.mode("overwrite").parquet(f"{out}/dropped")
+    parsed.bad_dates.write.parquet(f"{out}/quarantine")
+    parsed.out_of_range.agg(F.count(F.lit(1)).alias("out_of_range")).write.parquet(f"{out}/dropped")
     return parsed.valid
 
 
@@ -177,7 +178,7 @@ def latest_daily_readings(spark: SparkSession, tables_dir: str, table_dir: str |
     folder, so a failed run never leaves a half-written table behind."""
     parsed = readings(spark, tables_dir)
     root = output_dir(spark, "latest_daily_readings", table_dir)
-    parsed.bad_dates.write.mode("overwrite").parquet(f"{root}/quarantine")
+    parsed.bad_dates.write.parquet(f"{root}/quarantine/{uuid.uuid4().hex}")  # one folder per run
     return upsert_daily(spark, root, parsed.valid)
 
 
@@ -291,7 +292,7 @@ def tile_pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = output_dir(spark, "tile_pyramid", out_dir)
     parsed = readings(spark, tables_dir)
-    parsed.bad_dates.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed.bad_dates.write.parquet(f"{out}/quarantine")
     located = climate.locate(parsed.valid, stations(spark, tables_dir))
     grids = spatial.yearly_grid(climate.location_yearly_average(located)).checkpoint(eager=True)
     normals = spatial.grid_normals(grids, *NORMALS_SPAN)
@@ -300,7 +301,7 @@ def tile_pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         dev.select(F.lit("deviations").alias("layer"), "year", "lat", "lon", F.col("deviation").alias("value"))
     )
     rendered = tiles.pyramid(layered, STOPS)
-    rendered.write.mode("overwrite").partitionBy("layer", "year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
+    rendered.write.partitionBy("layer", "year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
     return spark.read.parquet(f"{out}/tiles").select("layer", "year", "zoom", "tile_x", "tile_y", "pixels")
 
 
@@ -316,7 +317,7 @@ def tile_pyramid_direct(
     under ``year/zoom/x/y`` and returns the written tiles."""
     out = output_dir(spark, "tile_pyramid_direct", out_dir)
     rendered = tiles.pyramid_direct(averages(spark, tables_dir), TEMPERATURE_STOPS, years, zooms)
-    rendered.write.mode("overwrite").partitionBy("year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
+    rendered.write.partitionBy("year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
     return spark.read.parquet(f"{out}/tiles").select("year", "zoom", "tile_x", "tile_y", "pixels")
 
 
@@ -324,5 +325,5 @@ def tile_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Resolve tile requests; invalid ones are quarantined."""
     manifest, bad = tiles.tile_manifest(read_table(spark, tables_dir, "tile_requests"))
     out = output_dir(spark, "tile_manifest", out_dir)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    bad.write.parquet(f"{out}/quarantine")
     return manifest

@@ -33,7 +33,7 @@ def read_image_pixels(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Channels of complete images; pixels of incomplete images quarantined."""
     checked = unpack_pixels(read_table(spark, tables_dir, "image_pixels"))
     out = output_dir(spark, "read_image_pixels", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     return checked.valid
 
 

@@ -71,7 +71,7 @@ def read_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Valid postings with the schema enforced; the rest quarantined with a reason."""
     checked = postings(spark, tables_dir)
     out = output_dir(spark, "read_postings", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     return checked.valid
 
 
@@ -178,13 +178,11 @@ def posting_cluster_report(
     """
     checked = postings(spark, tables_dir)
     out = output_dir(spark, "posting_cluster_report", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     vectors = km.question_vectors(threads.question_high_scores(checked.valid)).checkpoint(eager=True)
     seeds = km.numbered_seeds(km.sample_stratified(vectors, k))
     last, rounds, shifts = km.kmeans(_weighted(vectors), seeds, eta, max_rounds)
-    spark.createDataFrame(list(enumerate(shifts, 1)), "round int, shift bigint").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/rounds")
+    spark.createDataFrame(list(enumerate(shifts, 1)), "round int, shift bigint").write.parquet(f"{out}/rounds")
     log.info("k-means finished after %d rounds, final shift %d", rounds, shifts[-1])
     final = last.centroids
     centres = spark.createDataFrame(

@@ -91,9 +91,9 @@ def read_feed_posts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Parsed posts; unparsable records quarantined, counts per feed written."""
     checked = feed_posts(spark, tables_dir)
     out = output_dir(spark, "read_feed_posts", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     per_feed = Checked(checked.valid.withColumnRenamed("author", "feed"), checked.rejected)
-    per_feed.counts("feed").write.mode("overwrite").parquet(f"{out}/counts")
+    per_feed.counts("feed").write.parquet(f"{out}/counts")
     return checked.valid
 
 
@@ -101,7 +101,7 @@ def write_posts_json(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write every valid post as one JSON Lines object and return ``(seq, line)``."""
     out = output_dir(spark, "write_posts_json", out_dir)
     lines = ops.to_json_lines(valid_posts(spark, tables_dir))
-    lines.select("line").write.mode("overwrite").text(f"{out}/json")
+    lines.select("line").write.text(f"{out}/json")
     return lines
 
 
@@ -138,7 +138,7 @@ def trending_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     checked = feed_posts(spark, tables_dir)
     out = output_dir(spark, "trending_posts", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     return write_table(ops.trending(ops.union_feeds(checked.valid)), f"{out}/trending")
 
 

@@ -60,7 +60,7 @@ def read_survey(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Survey rows with every number present; incomplete rows are quarantined."""
     checked = survey(spark, tables_dir)
     out = output_dir(spark, "read_survey", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     return checked.valid
 
 
@@ -83,7 +83,7 @@ def time_usage_grouped(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     checked = survey(spark, tables_dir)
     out = output_dir(spark, "time_usage_grouped", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     grouped = ops.time_usage_grouped(ops.time_usage_summary(checked.valid))
     return write_table(grouped.coalesce(1), f"{out}/summary").orderBy(*ops.GROUP_KEYS)
 

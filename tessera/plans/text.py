@@ -80,8 +80,8 @@ def read_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     checked = articles(spark, tables_dir)
     out = output_dir(spark, "read_articles", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    checked.counts().write.mode("overwrite").parquet(f"{out}/counts")
+    checked.rejected.write.parquet(f"{out}/quarantine")
+    checked.counts().write.parquet(f"{out}/counts")
     return checked.valid
 
 
@@ -114,7 +114,7 @@ def language_ranking(
     """
     checked = articles(spark, tables_dir)
     out = output_dir(spark, "language_ranking", out_dir)
-    checked.rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.rejected.write.parquet(f"{out}/quarantine")
     return write_table(text.rank_terms(checked.valid, terms), f"{out}/ranking")
 
 

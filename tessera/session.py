@@ -8,10 +8,12 @@ so reruns never clobber each other and nothing outside it is ever removed.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -57,7 +59,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading the written files back cuts the lineage, so later stages and
     recomputation after a lost executor start from the stored table.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write  # a fresh path: never replaces existing files
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,7 +73,7 @@ def current_version(spark: SparkSession, root: str, empty_schema: str | None = N
     ``empty_schema``, or ``None`` when no schema is given.
     """
     try:
-        head = spark.read.parquet(f"{root}/head").first()
+        head = spark.read.parquet(f"{root}/head").orderBy(F.desc("committed_ns"), F.desc("version")).first()
     except AnalysisException:
         head = None
     if head is None:
@@ -80,13 +82,14 @@ def current_version(spark: SparkSession, root: str, empty_schema: str | None = N
 
 
 def commit_version(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as a complete new version under ``root``, then point
-    ``head`` at it, and return the stored version.
+    """Write ``df`` as a complete new version under ``root``, then append a
+    ``head`` entry naming it, and return the stored version.
 
-    A failed write leaves ``head`` on the previous version, so readers never
-    see a half-written table.
+    The newest ``head`` entry wins; a failed write adds no entry, so readers
+    never see a half-written table, and nothing already stored is removed.
     """
     version = f"{root}/versions/{uuid.uuid4().hex}"
     stored = write_table(df, version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{root}/head")
+    entry = spark.createDataFrame([(version, time.time_ns())], "version string, committed_ns bigint")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/head")
     return stored

@@ -55,15 +55,25 @@ def live_station_readings(
     )
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` at ``path`` unless an earlier attempt already committed it.
+
+    A Parquet write appears only when its job commits, so an existing folder
+    is complete: a replayed batch skips it, and each row lands exactly once.
+    """
+    try:
+        df.write.parquet(path)
+    except AnalysisException as err:
+        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+            raise
+
+
 def _append_batch(root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_readings(batch)
-        # One folder per batch id, overwritten on replay: each row lands once.
-        parsed.valid.write.mode("overwrite").parquet(f"{root}/clean/batch={batch_id}")
-        parsed.bad_dates.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        parsed.out_of_range.agg(F.count(F.lit(1)).alias("out_of_range")).write.mode("overwrite").parquet(
-            f"{root}/dropped/batch={batch_id}"
-        )
+        _write_once(parsed.valid, f"{root}/clean/batch={batch_id}")
+        _write_once(parsed.bad_dates, f"{root}/quarantine/batch={batch_id}")
+        _write_once(parsed.out_of_range.agg(F.count(F.lit(1)).alias("out_of_range")), f"{root}/dropped/batch={batch_id}")
 
     return run
 

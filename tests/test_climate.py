@@ -204,3 +204,12 @@ def test_render_tile_brute_force(spark, sf_small):
         want = _py_colour(_py_idw(lat, lon, obs), TEMPERATURE_STOPS)
         r, g, b, a = got[(px, py)]
         assert a == 127 and all(abs(x - y) <= 1 for x, y in zip((r, g, b), want))
+
+
+def test_daily_upsert_rerun_unchanged(spark, sf_small):
+    import tempfile
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily"
+    first = sorted(map(tuple, plans.latest_daily_readings(spark, sf_small, table_dir=table).collect()))
+    again = sorted(map(tuple, plans.latest_daily_readings(spark, sf_small, table_dir=table).collect()))
+    assert first == again
+    assert spark.read.parquet(f"{table}/head").count() == 2  # one entry per commit, none removed
