@@ -15,12 +15,12 @@ def parse_survey(raw: DataFrame) -> Checked:
 
     The first column is text and every other column a DOUBLE, whatever the
     names; output columns keep the input's names and order.  A row with a null
-    in any column goes to the quarantine.
+    in any column, or a cell that is not a number, goes to the quarantine.
     """
     first, *rest = raw.columns
     typed = raw.select(
         F.col(first).cast("string").alias(first),
-        *[F.col(c).cast("double").alias(c) for c in rest],
+        *[F.col(c).try_cast("double").alias(c) for c in rest],
     )
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in typed.columns])
     valid = typed.where(complete)

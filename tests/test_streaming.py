@@ -92,3 +92,13 @@ def test_jobs_on_tables(spark, sf_small, job):
 def test_live_readings_sql(spark, sf_mid):
     from tests.oracle import assert_same
     assert_same(stream_readings.live_station_readings_job(spark, sf_mid), stream_readings.LIVE_STATION_READINGS_SQL, sf_mid)
+
+
+def test_ingest_batch_replay_is_skipped(spark, sf_small):
+    from tessera.streaming.readings import _append_batch
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    batch = spark.read.parquet(f"{sf_small}/readings.parquet")
+    write = _append_batch(root)
+    write(batch, 0)
+    write(batch, 0)  # a replay of the same batch after a restart
+    assert spark.read.parquet(f"{root}/clean").count() == climate_plans.readings(spark, sf_small).valid.count()

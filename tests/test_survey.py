@@ -56,3 +56,15 @@ def test_three_forms_agree(spark, request, where):
 def test_typed_summary_schema(spark, sf_small):
     typed = ops.time_usage_summary_typed(plans.time_usage_summary(spark, sf_small))
     assert [f.name for f in typed.schema] == ["working", "sex", "age", "primary_needs", "work", "other"]
+
+
+def test_schema_follows_the_header(spark):
+    from tessera.sources.survey import parse_survey
+    # Columns in an unusual order, numbers given as text: types come from position.
+    rows = [("id-1", "7", "1", "30", "1", "60"), ("id-2", "8", None, "30", "2", "0"), ("id-3", "x", "1", "30", "1", "0")]
+    raw = spark.createDataFrame(rows, "respondent string, t050101 string, telfs string, teage string, tesex string, t010101 string")
+    checked = parse_survey(raw)
+    assert [f.dataType.simpleString() for f in checked.valid.schema] == ["string"] + ["double"] * 5
+    assert checked.valid.columns == raw.columns
+    assert [r.respondent for r in checked.valid.collect()] == ["id-1"]
+    assert sorted(r.respondent for r in checked.rejected.collect()) == ["id-2", "id-3"]
