@@ -38,7 +38,10 @@ def valid_date(year: Column, month: Column, day: Column) -> Column:
 def parse_stations(raw: DataFrame) -> Checked:
     """``(station_key, lat, lon)`` of stations with both coordinates non-null
     and non-zero; the others are set aside.  Repeats are kept as they are."""
-    keyed = raw.select(station_key().alias("station_key"), F.col("lat").cast("double"), F.col("lon").cast("double"))
+    keyed = raw.select(
+        station_key().alias("station_key"), F.col("lat").try_cast("double").alias("lat"),
+        F.col("lon").try_cast("double").alias("lon"),
+    )
     usable = F.coalesce((F.col("lat") != 0) & (F.col("lon") != 0), F.lit(False))
     return Checked(keyed.where(usable), keyed.where(~usable))
 

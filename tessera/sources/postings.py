@@ -22,7 +22,8 @@ def parse_postings(raw: DataFrame) -> Checked:
     names its parent.  Values are kept as they are (tags untrimmed), repeats
     kept.  Valid plus quarantined rows equal the input.
     """
-    typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in POSTING_TYPES.items()])
+    # try_cast: a malformed value becomes null, so its row is quarantined.
+    typed = raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in POSTING_TYPES.items()])
     reason = (
         F.when(F.col("posting_type").isNull() | ~F.col("posting_type").isin(QUESTION, ANSWER),
                "unknown posting type")
