@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, chat, ppm, quality, substrings, token_store, url_filter
+from tessera.llm import bpe, chat, near_copies, ppm, quality, substrings, token_store, url_filter
 from tessera.llm.exprs import words
 from tessera.session import new_output_dir, read_table
 
@@ -70,3 +70,8 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores every document by a model of four fifths of them; the rest is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return ppm.score_documents(read_table(spark, sf_dir, "documents"), held_out)
+
+
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gives every document the class of its copies and near copies."""
+    return near_copies.near_copies(read_table(spark, sf_dir, "documents"))
