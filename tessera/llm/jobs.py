@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, chat, near_copies, ppm, quality, substrings, token_store, url_filter
+from tessera.llm import benchmark_leaks, bpe, chat, main_text, near_copies, ppm, quality, substrings, token_store, url_filter
 from tessera.llm.exprs import words
 from tessera.session import new_output_dir, read_table
 
@@ -75,3 +75,13 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gives every document the class of its copies and near copies."""
     return near_copies.near_copies(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Finds the benchmark items that documents hold."""
+    return benchmark_leaks.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extracts the main text of every page."""
+    return main_text.extract_text(read_table(spark, sf_dir, "pages"))
