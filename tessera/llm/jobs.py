@@ -63,7 +63,7 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Removes the passages that an earlier document has, and returns a digest of the words kept."""
     kept = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256"))
 
 
 def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

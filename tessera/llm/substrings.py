@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.hashing import sliding_min, window_hashes, word_edges, word_hashes
 from tessera.session import new_output_dir, write_table
@@ -48,7 +49,7 @@ def _without(text: str, starts: np.ndarray, width: int) -> tuple[str, int, int]:
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text`` without repeated passages, ``n_words`` and ``n_removed``.
+    """One row per input row: ``text`` without repeated passages, ``n_words``, ``n_removed`` and, as ``row``, all other columns.
 
     A word goes if it lies in a window of ``width`` words that also starts in a
     document with a smaller ``doc_id``.  Windows are those of the input, so a
@@ -57,6 +58,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     without an id, or with equal ids, remove nothing from each other.
     """
     spark = docs.sparkSession
+    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
     docs = docs.select("doc_id", "text")
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +84,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 else:
                     rows.append(_without(text.as_py(), starts.values.to_numpy().astype(np.int64), width))
             texts, words, gone = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), pa.array(words, pa.int64()), pa.array(gone, pa.int64())],
-                                             ["doc_id", "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(words, pa.int64()), pa.array(gone, pa.int64()), batch["row"]],
+                                             ["text", "n_words", "n_removed", "row"])
 
     held = docs.where("doc_id IS NOT NULL")
     marked = write_table(held.mapInArrow(marks, "mark long, doc_id long"), new_output_dir(spark, "passage_marks"))
@@ -92,4 +94,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     windows = write_table(held.join(by_doc, "doc_id").mapInArrow(repeatable, "window long, doc_id long, at int"), new_output_dir(spark, "windows"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
-    return docs.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    out = StructType().add("text", "string").add("n_words", "long").add("n_removed", "long").add(whole.schema["row"])
+    return whole.join(repeated, "doc_id", "left").mapInArrow(cut, out)
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The input rows with all their columns, without repeated passages in ``text``; ``n_chars``, if there, is counted anew."""
+    kept = remove_repeats(docs)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
