@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,8 +24,9 @@ from pyspark.sql import DataFrame
 
 #: Cuts a text into the pieces that are encoded separately.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: States and chunks of text that a worker remembers.
-CACHED = 400_000
+#: What a worker remembers: pieces with their ids, and states with pairs of tokens.
+CACHED_PIECES = 200_000
+CACHED_STATES = 500_000
 #: Ids that are decoded at once.
 DECODED = 1 << 16
 
@@ -104,7 +104,7 @@ class Transducer:
         return out[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) + len(self.fits) > CACHED:
+        if len(self.states) + len(self.fits) > CACHED_STATES:
             self.states.clear()
             self.fits.clear()
             self.start = self._state(((None, b""),))
@@ -118,32 +118,23 @@ class Transducer:
         return out + self._traced(found)
 
 
-class Encoder:
-    """Encodes whole texts, remembering the ids of the words met."""
-
-    # A piece never goes on from a word into white space, so a text may be cut there.
-    _chunks = re.compile(r"[ \n]*[^ \n]+|[ \n]+\Z")
-    _other_space = re.compile(r"[^\S \n]")
+class Encoder(dict):
+    """Encodes whole texts, remembering the ids of the pieces met."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.transducer, self.pieces, self.seen = Transducer(ranks), regex.compile(SPLIT), {}
+        super().__init__()
+        self.transducer, self.pieces = Transducer(ranks), regex.compile(SPLIT)
+        self.older: dict[str, bytes] = {}
 
-    def _chunk(self, chunk: str) -> bytes:
-        ids = [i for piece in self.pieces.findall(chunk) for i in self.transducer.encode(piece.encode())]
-        return array("i", ids).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.older.get(piece) or array("i", self.transducer.encode(piece.encode())).tobytes()
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        if self._other_space.search(text):
-            return np.frombuffer(self._chunk(text), np.int32)
-        if len(self.seen) > CACHED:
-            self.seen.clear()
-        seen, out = self.seen, []
-        for chunk in self._chunks.findall(text):
-            ids = seen.get(chunk)
-            if ids is None:
-                ids = seen[chunk] = self._chunk(chunk)
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        if len(self) > CACHED_PIECES:
+            self.older = dict(self)
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, self.pieces.findall(text))), np.int32)
 
 
 @lru_cache(maxsize=1)
