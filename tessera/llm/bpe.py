@@ -22,6 +22,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tessera.llm.memo import Memo
+
 #: Cuts a text into the pieces that are encoded separately.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: What a worker remembers: pieces with their ids, and states with pairs of tokens.
@@ -118,23 +120,15 @@ class Transducer:
         return out + self._traced(found)
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes whole texts, remembering the ids of the pieces met."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.transducer, self.pieces = Transducer(ranks), regex.compile(SPLIT)
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.older.get(piece) or array("i", self.transducer.encode(piece.encode())).tobytes()
-        return ids
+        transducer, self.pieces = Transducer(ranks), regex.compile(SPLIT)
+        self.ids = Memo(lambda piece: array("i", transducer.encode(piece.encode())).tobytes(), CACHED_PIECES)
 
     def encode(self, text: str) -> np.ndarray:
-        if len(self) > CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
-        return np.frombuffer(b"".join(map(self.__getitem__, self.pieces.findall(text))), np.int32)
+        return np.frombuffer(self.ids.joined(self.pieces.findall(text)), np.int32)
 
 
 @lru_cache(maxsize=1)

@@ -9,8 +9,11 @@ a lost executor leaves no half of a block.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.memo import Memo
+
 #: A block is closed after the document that takes it past this many ids.
 BLOCK_IDS = 1 << 20
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 200_000
+#: Pieces of text whose ids a worker remembers.
+CACHED_PIECES = 200_000
 
 _BLOCKS = "part int, block int, first long, n_ids long, doc_ids array<long>, ids binary, low_bits int, low binary, high binary"
 
@@ -63,28 +68,28 @@ class EliasFano:
         return ((places - np.arange(n)) << self.low_bits) | (planes.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
 
-def _text_encoder(tokenizer: str):
-    """A function from a text to its ids as bytes; ``tokenizer`` is the content of its file.
+#: Letters with an apostrophe before them, digits, and other marks: the tokenizer cuts between these, too.
+_PIECES = re.compile(r"'?[^\W\d_]+|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
+
+
+@lru_cache(maxsize=1)
+def _text_encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """A function from a text to its ids as bytes, kept from task to task.
 
-    The tokenizer drops white space, so a text's ids are those of its words,
-    and each word needs encoding only once.
+    The tokenizer drops white space and encodes each piece by itself, so a
+    piece needs encoding only once.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_str(tokenizer)
     encoder.encode_special_tokens = True
-    seen: dict[str, bytes] = {}
+    ids = Memo(lambda piece: array("I", encoder.encode(piece, add_special_tokens=False).ids).tobytes(), CACHED_PIECES)
 
     def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if new := list({w for w in words if w not in seen}):
-            if len(seen) + len(new) > CACHED_WORDS:
-                seen.clear()
-                new = list(set(words))
-            found = encoder.encode_batch(new, add_special_tokens=False)
-            seen.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
-        return b"".join(map(seen.__getitem__, words))
+        # Accents written as marks of their own join their letters first, and these two letters have lower cases of their own kind.
+        if not is_normalized("NFC", text) or "İ" in text or "Σ" in text:
+            return ids.joined(text.split(" "))
+        return ids.joined(_PIECES.findall(text.lower()))
 
     return encode
 
@@ -125,7 +130,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, p
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("ids", pa.binary()), ("low_bits", pa.int32()), ("low", pa.binary()), ("high", pa.binary())])
     docs = docs.select("doc_id", "text")
-    ordered = docs.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id", "text")
+    ordered = docs.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
     ordered.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _BLOCKS).write.parquet(path)
     return spark.read.schema(_BLOCKS).parquet(path)
 
