@@ -1,104 +1,63 @@
 """Breadth-first search over an edge table ``(src, dst, move)``.
 
-Each level is one join of the frontier with the edges (pre-partitioned by
-``src`` and stored once, so only the frontier moves), an anti join with the
-states already reached, and an aggregate per new state that combines
-map-side, so a hub that many states lead to costs one partial row per task.
-Every level is appended to a table partitioned by hop count in a folder of
-the shared checkpoint storage: the visited set is that table, the next
-frontier is its newest partition, and the lineage never grows past one level,
-so a lost executor's work restarts from the stored levels.
+Each level joins the frontier with the edges, takes one row per state reached
+(combined map-side, so a hub that many states lead to costs one partial row per
+task), and only then drops the states seen before.  Levels are checkpointed in
+the shared folder, so a lost executor's work restarts from the last one, and
+the states seen are merged into one frame every few levels.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import new_output_dir
-
-MAX_LEVELS = 10_000
+#: Levels after which the states seen so far are stored as one frame.
+MERGE_LEVELS = 8
 
 
 def _edges(moves: DataFrame, with_labels: bool) -> DataFrame:
     cols = ["src", "dst", "move"] if with_labels else ["src", "dst"]
-    n = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return moves.select(*cols).distinct().repartition(n, "src").checkpoint(eager=True)
+    return moves.select(*cols).distinct().checkpoint(eager=True)
 
 
 def expand_frontier(moves: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
     """``(state, move)``: states one move from ``frontier`` not in ``visited``,
     with the least label among the moves reaching them."""
     step = moves.join(frontier.select(F.col("state").alias("src")), "src", "left_semi")
-    fresh = step.join(visited.select(F.col("state").alias("dst")), "dst", "left_anti")
-    return fresh.groupBy(F.col("dst").alias("state")).agg(F.min("move").alias("move"))
-
-
-class _Levels:
-    """BFS levels stored as ``<root>/hops=<h>`` partitions of one table."""
-
-    def __init__(self, spark, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root, schema
-
-    def append(self, level: DataFrame) -> None:
-        level.write.mode("append").partitionBy("hops").parquet(self.root)
-
-    def level(self, hops: int) -> DataFrame | None:
-        """The states first reached at ``hops``, or None when there are none."""
-        body = ", ".join(c for c in self.schema.split(", ") if not c.startswith("hops "))
-        try:
-            return self.spark.read.schema(body).parquet(f"{self.root}/hops={hops}")
-        except AnalysisException:
-            return None
-
-    def all(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.root)
+    reached = step.groupBy(F.col("dst").alias("state")).agg(F.min("move").alias("move"))
+    return reached.join(visited.select("state"), "state", "left_anti")
 
 
-def _search(moves: DataFrame, start: int, with_paths: bool, work_dir: str | None) -> DataFrame:
+def _search(moves: DataFrame, start: int, with_paths: bool) -> DataFrame:
     spark = moves.sparkSession
     edges = _edges(moves, with_labels=with_paths)
-    schema = "state bigint, path array<string>, hops int" if with_paths else "state bigint, hops int"
-    levels = _Levels(spark, f"{work_dir or new_output_dir(spark, 'state_search')}/levels", schema)
-    first = [(start, [], 0)] if with_paths else [(start, 0)]
-    levels.append(spark.createDataFrame(first, schema))
-    frontier = levels.level(0)
-    for hops in range(1, MAX_LEVELS + 1):
-        seen = levels.all().select("state")
-        if with_paths:
-            step = (
-                edges.join(frontier.withColumnRenamed("state", "src"), "src")
-                .join(seen.withColumnRenamed("state", "dst"), "dst", "left_anti")
-                .groupBy(F.col("dst").alias("state"))
-                .agg(F.min(F.concat("path", F.array("move"))).alias("path"))
-            )
-        else:
-            step = (
-                edges.join(frontier.select(F.col("state").alias("src")), "src", "left_semi")
-                .select(F.col("dst").alias("state"))
-                .distinct()
-                .join(seen, "state", "left_anti")
-            )
-        levels.append(step.withColumn("hops", F.lit(hops)))
-        frontier = levels.level(hops)
-        if frontier is None:
-            break
-    out = levels.all()
-    cols = ["state", F.col("hops").cast("int").alias("hops")] + (["path"] if with_paths else [])
-    return out.select(*cols)
-
-
-def reachable_states(moves: DataFrame, start: int, work_dir: str | None = None) -> DataFrame:
+    first, schema = ((start, 0, []), "state bigint, hops int, path array<string>") if with_paths else ((start, 0), "state bigint, hops int")
+    frontier = seen = spark.createDataFrame([first], schema)
+    for hops in count(1):  # every level adds states, so the search ends
+        step = edges.join(frontier.withColumnRenamed("state", "src"), "src").groupBy(F.col("dst").alias("state"))
+        best = [F.min(F.concat("path", F.array("move"))).alias("path")] if with_paths else []
+        reached = step.agg(F.lit(hops).alias("hops"), *best)
+        frontier = reached.join(seen.select("state"), "state", "left_anti").checkpoint(eager=True)
+        if frontier.isEmpty():
+            return seen
+        seen = seen.unionByName(frontier)
+        if hops % MERGE_LEVELS == 0:
+            seen = seen.checkpoint(eager=True)
+
+
+def reachable_states(moves: DataFrame, start: int) -> DataFrame:
     """``(state, hops)`` for every state reachable from ``start``."""
-    return _search(moves, start, with_paths=False, work_dir=work_dir)
+    return _search(moves, start, with_paths=False)
 
 
-def shortest_paths(moves: DataFrame, start: int, work_dir: str | None = None) -> DataFrame:
+def shortest_paths(moves: DataFrame, start: int) -> DataFrame:
     """``(state, hops, path)``: the least label list among shortest paths.
 
     Among paths of equal length the least list extends the least list of a
     predecessor, so each level keeps one path per state: the ``min`` over
     ``parent_path + [move]``.
     """
-    return _search(moves, start, with_paths=True, work_dir=work_dir)
+    return _search(moves, start, with_paths=True)

@@ -108,7 +108,7 @@ def _minus(state: str, sig: str) -> F.Column:
     return _counts_to_sorted(left)
 
 
-def sentence_anagrams(words: DataFrame, phrases: Sequence[str] = tuple(DEFAULT_PHRASES), max_words: int = 64) -> DataFrame:
+def sentence_anagrams(words: DataFrame, phrases: Sequence[str] = tuple(DEFAULT_PHRASES)) -> DataFrame:
     """``(phrase, words)``: every ordered word list whose letters are exactly the phrase's.
 
     States are the letter multisets still to spell, as sorted strings.  The
@@ -135,7 +135,7 @@ def sentence_anagrams(words: DataFrame, phrases: Sequence[str] = tuple(DEFAULT_P
     frontier = phrase_df.select("phrase", F.col("full").alias("state")).where(F.col("state") != "")
     seen = frontier
     edges = []
-    for _ in range(max_words):
+    while True:  # every word uses up a letter
         if frontier.isEmpty():
             break
         letters = frontier.select(
@@ -166,7 +166,7 @@ def sentence_anagrams(words: DataFrame, phrases: Sequence[str] = tuple(DEFAULT_P
 
     # 2. States that can still be spelled out completely.
     alive = phrase_df.select("phrase", F.lit("").alias("state"))
-    for _ in range(max_words + 1):
+    while True:
         grown = (
             graph.join(alive.select("phrase", F.col("state").alias("next")), ["phrase", "next"], "left_semi")
             .select("phrase", "state").unionByName(alive).distinct().checkpoint(eager=True)
@@ -182,7 +182,7 @@ def sentence_anagrams(words: DataFrame, phrases: Sequence[str] = tuple(DEFAULT_P
     partial = phrase_df.where(F.col("full") != "").select(
         "phrase", F.col("full").alias("state"), F.array().cast("array<string>").alias("words")
     )
-    for _ in range(max_words):
+    while True:
         if partial.isEmpty():
             break
         grown = (

@@ -109,7 +109,7 @@ def length_budget(posts: DataFrame, limit: int = LENGTH_LIMIT) -> DataFrame:
 
 def remove_by_key(merged: DataFrame, block: DataFrame) -> DataFrame:
     """Rows of ``merged`` whose text is not among the texts of ``block``."""
-    return merged.join(block.select("text"), "text", "left_anti").select("text", "author", "seq", "retweets")
+    return merged.join(block.select("text").distinct(), "text", "left_anti").select("text", "author", "seq", "retweets")
 
 
 def contains_by_key(probe: DataFrame, others: DataFrame) -> DataFrame:

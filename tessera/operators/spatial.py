@@ -11,6 +11,7 @@ Radians and cosines are computed once per observation and per target.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,12 @@ def pair_distances(targets: DataFrame, obs: DataFrame, max_broadcast_rows: int =
     if fits_broadcast(o, max_broadcast_rows):
         joined = t.join(F.broadcast(o), "year")
     else:
-        # Too many observations to broadcast: split them into chunks and send
-        # each target to every chunk of its year; sums are merged afterwards.
+        # Too many observations to broadcast at once: send them out chunk by
+        # chunk, so that the targets never move; sums are merged afterwards.
         n_obs = o.count()
         chunks = -(-n_obs // max_broadcast_rows)
         o = o.withColumn("_chunk", F.pmod(F.xxhash64("o_lat", "o_lon"), F.lit(chunks)))
-        t = t.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-        joined = t.join(o, ["year", "_chunk"]).drop("_chunk")
+        joined = reduce(DataFrame.unionByName, [t.join(F.broadcast(o.where(F.col("_chunk") == k).drop("_chunk")), "year") for k in range(chunks)])
     d = haversine_from_parts(
         F.col("o_plat") - F.col("_tplat"), F.col("o_plon") - F.col("_tplon"), F.col("_tcos"), F.col("o_cos")
     )
@@ -56,13 +56,14 @@ def pair_distances(targets: DataFrame, obs: DataFrame, max_broadcast_rows: int =
 def exact_hits(targets: DataFrame, obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Targets that coincide with an observation: ``(keys..., _hit)``.
 
-    A distance is exactly 0 only when both coordinates are equal, so the hits
-    are an equi-join on (year, lat, lon) against the broadcast observations.
+    A distance is exactly 0 when both coordinates are equal in radians, which
+    neighbouring degrees can be, so the hits are an equi-join on these.
     """
-    o = obs.select("year", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
+    o = obs.select("year", F.radians("lat").alias("_plat"), F.radians("lon").alias("_plon"),
                    F.struct(F.col("lat"), F.col("lon"), F.col("temp_c")).alias("_obs"))
     return (
-        targets.join(F.broadcast(o), ["year", "t_lat", "t_lon"])
+        targets.withColumns({"_plat": F.radians("t_lat"), "_plon": F.radians("t_lon")})
+        .join(o, ["year", "_plat", "_plon"])
         .groupBy(*keys)
         .agg(F.min("_obs").alias("_hit"))
     )
@@ -115,6 +116,7 @@ def yearly_grid(averages: DataFrame, years: Sequence[int] | None = None) -> Data
     """``(year, lat, lon, temp_c)`` on every whole-degree cell for each year
     with observations (or the given years that have some)."""
     spark = averages.sparkSession
+    averages = averages.checkpoint(eager=True)
     if years is None:
         years = sorted(r[0] for r in averages.select("year").distinct().collect())
     obs = averages.where(F.col("year").isin(list(years)))

@@ -53,15 +53,12 @@ def mentioned_terms(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
 def term_postings(articles: DataFrame, terms: Sequence[str]) -> DataFrame:
     """``(term, line_no, n_tokens)``: how many tokens of each article equal each term.
 
-    The token stream is filtered against the term set right after the explode,
-    and the count is combined map-side (an article's tokens share a partition).
+    An article is one row, so its matching tokens are counted in place and
+    nothing is shuffled.
     """
-    return (
-        articles.select("line_no", F.explode(space_tokens("text")).alias("term"))
-        .where(F.col("term").isin(_distinct(terms)))
-        .groupBy("term", "line_no")
-        .agg(F.count(F.lit(1)).alias("n_tokens"))
-    )
+    hits = articles.select("line_no", F.filter(space_tokens("text"), lambda t: t.isin(_distinct(terms))).alias("hits"))
+    found = hits.select("line_no", "hits", F.explode(F.array_distinct("hits")).alias("term"))
+    return found.select("term", "line_no", F.size(F.filter("hits", lambda t: t == F.col("term"))).cast("bigint").alias("n_tokens"))
 
 
 def term_counts(index: DataFrame) -> DataFrame:

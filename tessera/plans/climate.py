@@ -302,7 +302,7 @@ def tile_pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     )
     rendered = tiles.pyramid(layered, STOPS)
     rendered.write.partitionBy("layer", "year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
-    return spark.read.parquet(f"{out}/tiles").select("layer", "year", "zoom", "tile_x", "tile_y", "pixels")
+    return spark.read.schema(rendered.schema).parquet(f"{out}/tiles").select("layer", "year", "zoom", "tile_x", "tile_y", "pixels")
 
 
 def tile_pyramid_direct(
@@ -318,7 +318,7 @@ def tile_pyramid_direct(
     out = output_dir(spark, "tile_pyramid_direct", out_dir)
     rendered = tiles.pyramid_direct(averages(spark, tables_dir), TEMPERATURE_STOPS, years, zooms)
     rendered.write.partitionBy("year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
-    return spark.read.parquet(f"{out}/tiles").select("year", "zoom", "tile_x", "tile_y", "pixels")
+    return spark.read.schema(rendered.schema).parquet(f"{out}/tiles").select("year", "zoom", "tile_x", "tile_y", "pixels")
 
 
 def tile_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

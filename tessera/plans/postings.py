@@ -192,4 +192,4 @@ def posting_cluster_report(
     report = summary.join(F.broadcast(centres), "cluster").select(
         "cluster", "centroid_x", "centroid_y", "label", "percent", "size", "median_score"
     )
-    return write_table(report, f"{out}/report")
+    return write_table(report, f"{out}/report").orderBy("median_score", "cluster")

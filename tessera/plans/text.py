@@ -132,7 +132,13 @@ def language_index(
     """
     out = output_dir(spark, "language_index", out_dir)
     index = text.mentioned_terms(articles(spark, tables_dir).valid, terms)
-    return write_table(index, f"{out}/index", partition_by=["term"]).select("term", "line_no")
+    index.write.partitionBy("term").parquet(f"{out}/index")
+    return _stored_index(spark, f"{out}/index")
+
+
+def _stored_index(spark: SparkSession, path: str) -> DataFrame:
+    """A stored index, by its schema: it may be empty, and terms such as ``007`` stay text."""
+    return spark.read.schema("line_no bigint, term string").parquet(path).select("term", "line_no")
 
 
 def ranking_from_index(
@@ -148,7 +154,7 @@ def ranking_from_index(
     if index_dir is None:
         index = language_index(spark, tables_dir, terms)
     else:
-        index = spark.read.parquet(index_dir)
+        index = _stored_index(spark, index_dir)
     return text.rank_index(index)
 
 

@@ -8,11 +8,10 @@ so reruns never clobber each other and nothing outside it is ever removed.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,16 +65,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def _head(spark: SparkSession, root: str) -> Row | None:
+    """The newest entry of the table under ``root``; none before the first commit."""
+    try:
+        return spark.read.parquet(f"{root}/head").orderBy(F.desc("number"), F.desc("version")).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def current_version(spark: SparkSession, root: str, empty_schema: str | None = None) -> DataFrame | None:
     """The version of the table under ``root`` that its ``head`` pointer names.
 
     Without one (nothing committed yet) returns an empty table of
     ``empty_schema``, or ``None`` when no schema is given.
     """
-    try:
-        head = spark.read.parquet(f"{root}/head").orderBy(F.desc("committed_ns"), F.desc("version")).first()
-    except AnalysisException:
-        head = None
+    head = _head(spark, root)
     if head is None:
         return None if empty_schema is None else spark.createDataFrame([], empty_schema)
     return spark.read.parquet(head["version"])
@@ -90,6 +96,7 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """
     version = f"{root}/versions/{uuid.uuid4().hex}"
     stored = write_table(df, version)
-    entry = spark.createDataFrame([(version, time.time_ns())], "version string, committed_ns bigint")
+    head = _head(spark, root)
+    entry = spark.createDataFrame([(version, head["number"] + 1 if head else 0)], "version string, number bigint")
     entry.coalesce(1).write.mode("append").parquet(f"{root}/head")
     return stored

@@ -17,7 +17,7 @@ class Checked(NamedTuple):
     def counts(self, *by: str) -> DataFrame:
         """Number of valid and rejected rows, optionally per grouping column.
 
-        One aggregate over the union, so a single pass reads the input.
+        One aggregate over the union of both, each of which reads the input.
         """
         tagged = self.valid.select(*by, F.lit("valid").alias("status")).unionByName(
             self.rejected.select(*by, F.lit("rejected").alias("status"))

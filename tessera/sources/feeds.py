@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tessera.sources.checked import Checked
 
 POST_SCHEMA = "seq bigint, author string, text string, retweets int"
+#: A number in decimal notation, as text.
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -29,7 +31,7 @@ def share_count(doc: Column) -> Column:
     kind = _json_type(raw)
     return (
         F.when(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.try_variant_get(raw, "$", "double"))
-        .when(kind == "STRING", F.try_variant_get(raw, "$", "string").try_cast("double"))
+        .when((kind == "STRING") & F.try_variant_get(raw, "$", "string").rlike(DECIMAL), F.try_variant_get(raw, "$", "string").try_cast("double"))
     )
 
 
@@ -41,7 +43,10 @@ def parse_feed_posts(raw: DataFrame) -> Checked:
     truncated toward zero.  ``author`` is the feed name and ``seq`` the record
     id, which gives arrival order.
     """
-    doc = F.try_parse_json("payload")
+    # The parser stops after the first value, so an end mark shows whether anything follows the object.
+    marked = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"#end"]')))
+    ends = (F.try_variant_get(marked, "$[1]", "string") == "#end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    doc = F.when(ends, F.try_variant_get(marked, "$[0]", "variant"))
     staged = raw.select(
         "record_id",
         "feed",
@@ -71,7 +76,7 @@ def parse_feed_posts(raw: DataFrame) -> Checked:
         "record_id",
         "feed",
         "payload",
-        F.when(~F.col("_parsed"), "not a JSON value")
+        F.when(~F.col("_parsed"), "not one JSON value")
         .when(~F.coalesce(F.col("_has_text"), F.lit(False)), "text missing or not a string")
         .otherwise("share count missing, null or not numeric")
         .alias("reason"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import climate
 from tessera.session import output_dir, read_table
 from tessera.sources.climate import parse_readings, parse_stations
 from tessera.streaming.common import current_version, merge_into, read_stream, run_available, table_pattern
@@ -55,39 +56,56 @@ def live_station_readings(
     )
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` at ``path`` unless an earlier attempt already committed it.
+COMMITS = "batch bigint, clean string, quarantine string, dropped string"
+CLEAN = "station_key string, reading_date date, temp_c double, received_at timestamp"
 
-    A Parquet write appears only when its job commits, so an existing folder
-    is complete: a replayed batch skips it, and each row lands exactly once.
-    """
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """The batches that are completely written, and where."""
     try:
-        df.write.parquet(path)
+        return spark.read.schema(COMMITS).parquet(f"{root}/commits").dropDuplicates(["batch"])
     except AnalysisException as err:
-        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
+        return spark.createDataFrame([], COMMITS)
 
 
 def _append_batch(root: str):
+    """Writes each attempt at a batch to folders of its own and records it when all are complete.
+
+    An attempt that fails leaves no record, so its files are never read and the
+    batch is written anew; a batch with a record is skipped when it is replayed.
+    """
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_readings(batch)
-        _write_once(parsed.valid, f"{root}/clean/batch={batch_id}")
-        _write_once(parsed.bad_dates, f"{root}/quarantine/batch={batch_id}")
-        _write_once(parsed.out_of_range.agg(F.count(F.lit(1)).alias("out_of_range")), f"{root}/dropped/batch={batch_id}")
+        spark = batch.sparkSession
+        if not _commits(spark, root).where(F.col("batch") == batch_id).isEmpty():
+            return
+        parsed, attempt = parse_readings(batch), f"batch-{batch_id}-{uuid.uuid4().hex}"
+        paths = [f"{root}/{part}/{attempt}" for part in ("clean", "quarantine", "dropped")]
+        parsed.valid.write.parquet(paths[0])
+        parsed.bad_dates.write.parquet(paths[1])
+        parsed.out_of_range.agg(F.count(F.lit(1)).alias("out_of_range")).write.parquet(paths[2])
+        spark.createDataFrame([(batch_id, *paths)], COMMITS).coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
     return run
 
 
+def ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The clean readings of all complete batches."""
+    paths = [row["clean"] for row in _commits(spark, root).select("clean").collect()]
+    if not paths:
+        return spark.createDataFrame([], CLEAN)
+    return spark.read.parquet(*paths).select(*LATEST_COLUMNS)
+
+
 def readings_ingest(
     spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append clean readings and quarantined ones, exactly once across restarts."""
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(_append_batch(root)), f"{root}/checkpoint")
-    try:
-        return spark.read.parquet(f"{root}/clean").select(*LATEST_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], "station_key string, reading_date date, temp_c double, received_at timestamp")
+    return ingested(spark, root)
 
 
 YEARLY_COLUMNS = ["year", "lat", "lon", "_sum", "_n"]
@@ -107,15 +125,13 @@ def yearly_average(
 ) -> DataFrame:
     """Per-location yearly means kept up to date as readings arrive.
 
-    The static station table is broadcast into the stream-static join (its
-    size is checked); the state holds a sum and a count per (year, location),
-    so late readings, however late, still count toward their year.
+    Spark picks the join with the station table by its size; the state holds a
+    sum and a count per (year, location), so late readings, however late, still
+    count toward their year.
     """
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     st = stations.select(F.col("station_key").alias("_sk"), "lat", "lon")
-    if not climate.fits_broadcast(st):
-        raise ValueError("station table too large for a stream-static broadcast join")
-    located = parse_readings(stream).valid.join(F.broadcast(st), F.col("station_key") == F.col("_sk"))
+    located = parse_readings(stream).valid.join(st, F.col("station_key") == F.col("_sk"))
     totals = located.groupBy(F.year("reading_date").alias("year"), "lat", "lon").agg(
         F.sum("temp_c").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )

@@ -95,10 +95,23 @@ def test_live_readings_sql(spark, sf_mid):
 
 
 def test_ingest_batch_replay_is_skipped(spark, sf_small):
-    from tessera.streaming.readings import _append_batch
+    from tessera.streaming.readings import _append_batch, ingested
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     batch = spark.read.parquet(f"{sf_small}/readings.parquet")
     write = _append_batch(root)
     write(batch, 0)
     write(batch, 0)  # a replay of the same batch after a restart
-    assert spark.read.parquet(f"{root}/clean").count() == climate_plans.readings(spark, sf_small).valid.count()
+    assert ingested(spark, root).count() == climate_plans.readings(spark, sf_small).valid.count()
+
+
+def test_ingest_batch_is_written_anew_after_a_failed_write(spark, sf_small):
+    from tessera.streaming.readings import _append_batch, ingested
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    batch = spark.read.parquet(f"{sf_small}/readings.parquet")
+    failing = batch.withColumn("temp_f", F.expr("CAST(raise_error('made up for the test') AS DOUBLE)"))
+    write = _append_batch(root)
+    with pytest.raises(Exception, match="made up for the test"):
+        write(failing, 0)
+    assert ingested(spark, root).count() == 0
+    write(batch, 0)
+    assert ingested(spark, root).count() == climate_plans.readings(spark, sf_small).valid.count()
