@@ -53,9 +53,18 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class State(dict):
-    """The moves from a state that have been met, by byte, and its open tokens."""
+    """The moves from a state that have been met, by byte.
 
-    __slots__ = ("open",)
+    ``read`` holds the bytes since the first place where a token may be open,
+    and ``before`` the token before each place in them, or ``CLOSED``.  ``last``
+    is the last token of all that was read.
+    """
+
+    __slots__ = ("read", "before", "last")
+
+
+#: Marks a place where no token can be open.
+CLOSED = -1
 
 
 class Transducer:
@@ -64,17 +73,16 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.fits: dict[tuple[int | None, int], bool] = {}
-        self.states: dict[tuple, State] = {}
-        self.start = self._state(((None, b""),))
+        self.states: dict[tuple[bytes, tuple], State] = {}
+        self.start = self._state(b"", (None,))
 
-    def _state(self, open_tokens: tuple) -> State:
-        state = self.states.get(open_tokens)
+    def _state(self, read: bytes, before: tuple) -> State:
+        state = self.states.get((read, before))
         if state is None:
-            state = self.states[open_tokens] = State()
-            state.open = open_tokens
+            state = self.states[read, before] = State()
+            state.read, state.before, state.last = read, before, before[-1]
         return state
 
     def _fit(self, left: int | None, right: int) -> bool:
@@ -85,16 +93,20 @@ class Transducer:
             known = self.fits[left, right] = merge(b"".join(map(self.tokens.__getitem__, pair)), self.ranks) == pair
         return known
 
-    def _move(self, state: State, byte: int) -> tuple[State, int]:
-        """The next state, and the last token of what has been read."""
-        found, following, end = None, [], bytes((byte,))
-        for last, read in state.open:
-            read += end
-            if found is None and (token := self.ranks.get(read)) is not None and self._fit(last, token):
-                found = token
-            if read in self.beginnings:
-                following.append((last, read))
-        move = state[byte] = self._state((*following, (found, b""))), found
+    def _move(self, state: State, byte: int) -> State:
+        """The next state."""
+        read, found, before = state.read + bytes((byte,)), None, []
+        for place, last in enumerate(state.before):
+            if last != CLOSED:
+                part = read[place:]
+                if found is None and (token := self.ranks.get(part)) is not None and self._fit(last, token):
+                    found = token
+                if part not in self.beginnings:
+                    last = CLOSED
+            if before or last != CLOSED:
+                before.append(last)
+        before.append(found)
+        move = state[byte] = self._state(read[len(read) + 1 - len(before) :], tuple(before))
         return move
 
     def _traced(self, found: list[int]) -> list[int]:
@@ -102,19 +114,20 @@ class Transducer:
         out, at = [], len(found)
         while at:
             out.append(found[at - 1])
-            at -= self.sizes[out[-1]]
+            at -= len(self.tokens[out[-1]])
         return out[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) + len(self.fits) > CACHED_STATES:
             self.states.clear()
             self.fits.clear()
-            self.start = self._state(((None, b""),))
+            self.start = self._state(b"", (None,))
         state, found, out = self.start, [], []
         for byte in piece:
-            state, token = state.get(byte) or self._move(state, byte)
-            found.append(token)
-            if len(state.open) == 1:
+            following = state.get(byte)
+            state = self._move(state, byte) if following is None else following
+            found.append(state.last)
+            if not state.read:
                 out += self._traced(found)
                 found = []
         return out + self._traced(found)
@@ -168,11 +181,11 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
-        for batch in batches:
+        for part in (batch.slice(k, 500) for batch in batches for k in range(0, len(batch), 500)):
             texts = []
-            for row in batch["ids"]:
+            for row in part["ids"]:
                 ids = np.empty(0, np.int32) if row.values is None else row.values.to_numpy()
                 texts.append("".join(decode_stream((ids[k : k + DECODED] for k in range(0, len(ids), DECODED)), tokens)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
