@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.hashing import word_hashes
+from tessera.llm.hashing import word_edges, word_hashes
 from tessera.session import new_output_dir, write_table
 
 ORDER = 5
@@ -224,9 +224,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 starts = np.concatenate([[0], ends[:-1]])
                 scores = np.add.reduceat(trie.log10(_fresh(_grams(block), ends)), starts)
                 hashes = word_hashes(block).view(np.int64)
-                spaces = np.frombuffer(block, np.uint8) <= 32
-                word_ends = np.flatnonzero(spaces & ~np.concatenate([[True], spaces[:-1]]))
-                text_of = np.searchsorted(ends, word_ends, side="right")
+                text_of = np.searchsorted(ends, word_edges(block)[:, 1], side="right")
                 hashes, text_of = np.append(hashes, np.full(n_texts, _END_WORD)), np.append(text_of, np.arange(n_texts))
                 at, there = _found(keys, hashes)
                 known = np.bincount(text_of[there], minlength=n_texts)
