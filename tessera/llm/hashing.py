@@ -95,3 +95,15 @@ def plain(text: str | None) -> bytes:
 def word_edges(text: bytes) -> np.ndarray:
     """The start and end of each word in ``text``, one row a word."""
     return np.flatnonzero(np.diff(~_SPACE[np.frombuffer(text, np.uint8)], prepend=False, append=False)).reshape(-1, 2)
+
+
+def without_words(text: str, gone: np.ndarray) -> str:
+    """``text`` without the words marked in ``gone``, each with the white space that follows it."""
+    raw = text.encode()
+    edges = word_edges(raw)
+    cuts = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+    kept, at = [], 0
+    for first, last in cuts.tolist():
+        kept.append(raw[at : edges[first, 0]])
+        at = edges[last, 0] if last < len(edges) else len(raw)
+    return b"".join([*kept, raw[at:]]).decode()

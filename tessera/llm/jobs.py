@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import benchmark_leaks, bpe, chat, main_text, near_copies, ppm, quality, substrings, token_store, url_filter
+from tessera.llm import benchmark_leaks, bpe, chat, main_text, near_copies, packing, ppm, quality, substrings, token_store, url_filter
 from tessera.llm.exprs import words
 from tessera.session import new_output_dir, read_table
 
@@ -85,3 +85,10 @@ def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extracts the main text of every page."""
     return main_text.extract_text(read_table(spark, sf_dir, "pages"))
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Packs all documents into sequences that each have the whole table's mixture of sources, and returns where each piece lies."""
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode(), end_id=2)
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset", "source")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.llm.hashing import sliding_min, window_hashes, word_edges, word_hashes
+from tessera.llm.hashing import sliding_min, window_hashes, without_words, word_edges, word_hashes
 from tessera.session import new_output_dir, write_table
 
 WIDTH = 50
@@ -34,18 +34,12 @@ def _windows(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _without(text: str, starts: np.ndarray, width: int) -> tuple[str, int, int]:
     """``text`` without the words of the windows at ``starts``; its words before, and how many are gone."""
-    raw = text.encode()
-    edges = word_edges(raw)
-    change = np.zeros(len(edges) + 1, np.int64)
+    n_words = len(word_edges(text.encode()))
+    change = np.zeros(n_words + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + width, -1)
     gone = np.cumsum(change[:-1]) > 0
-    cuts = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-    kept, at = [], 0
-    for first, last in cuts.tolist():
-        kept.append(raw[at : edges[first, 0]])
-        at = edges[last, 0] if last < len(edges) else len(raw)
-    return b"".join([*kept, raw[at:]]).decode(), len(edges), int(gone.sum())
+    return without_words(text, gone), n_words, int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:

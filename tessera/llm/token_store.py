@@ -9,11 +9,7 @@ a lost executor leaves no half of a block.
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from unicodedata import is_normalized
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.memo import Memo
+from tessera.llm.word_ids import parts, text_encoder
 
 #: A block is closed after the document that takes it past this many ids.
 BLOCK_IDS = 1 << 20
-#: Pieces of text whose ids a worker remembers.
-CACHED_PIECES = 200_000
 
 _BLOCKS = "part int, block int, first long, n_ids long, doc_ids array<long>, ids binary, low_bits int, low binary, high binary"
 
@@ -68,45 +62,19 @@ class EliasFano:
         return ((places - np.arange(n)) << self.low_bits) | (planes.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
 
-#: Letters with an apostrophe before them, digits, and other marks: the tokenizer cuts between these, too.
-_PIECES = re.compile(r"'?[^\W\d_]+|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
-
-
-@lru_cache(maxsize=1)
-def _text_encoder(tokenizer: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids as bytes, kept from task to task.
-
-    The tokenizer drops white space and encodes each piece by itself, so a
-    piece needs encoding only once.
-    """
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_str(tokenizer)
-    encoder.encode_special_tokens = True
-    ids = Memo(lambda piece: array("I", encoder.encode(piece, add_special_tokens=False).ids).tobytes(), CACHED_PIECES)
-
-    def encode(text: str) -> bytes:
-        # Accents written as marks of their own join their letters first, and these two letters have lower cases of their own kind.
-        if not is_normalized("NFC", text) or "İ" in text or "Σ" in text:
-            return ids.joined(text.split(" "))
-        return ids.joined(_PIECES.findall(text.lower()))
-
-    return encode
-
-
 def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, partitions: int | None = None) -> DataFrame:
     """Encodes ``docs`` (``doc_id``, ``text``) into a new store at ``path`` and returns its blocks.
 
-    ``tokenizer`` is the content of a tokenizers file whose model drops white
-    space.  ``end_id`` follows each document.  Null texts are empty.  Documents
-    go in ascending order of their ids, null first; equal ids go by text.
+    ``tokenizer`` is the content of a tokenizers file.  ``end_id`` follows each
+    document.  Null texts are empty.  Documents go in ascending order of their
+    ids, null first; equal ids go by text.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = _text_encoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = text_encoder(shared.value), TaskContext.get().partitionId()
         block, first, doc_ids, ids, ends = 0, 0, [], bytearray(), []
 
         def closed() -> pa.RecordBatch:
@@ -115,9 +83,13 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, p
                    "low_bits": bounds.low_bits, "low": bounds.low, "high": bounds.high.tobytes()}
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids += encode(text.as_py() or "") + end
+        for batch in (part for batch in batches for part in parts(batch)):
+            coded, sizes = encoder.encode(batch["text"])
+            coded, at = memoryview(coded.astype("<u4").tobytes()), 0
+            for doc_id, size in zip(batch["doc_id"].to_pylist(), (4 * sizes).tolist()):
+                ids += coded[at : at + size]
+                ids += end
+                at += size
                 doc_ids.append(doc_id)
                 ends.append(len(ids) // 4)
                 if len(ids) >= 4 * BLOCK_IDS:
