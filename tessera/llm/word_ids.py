@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Strings whose ids a worker remembers, about 50 bytes each.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: Bytes of text encoded at once, unless one text is longer.
-PART_BYTES = 1 << 24
+PART_BYTES = 1 << 22
 #: Strings handed to the tokenizer at once.
 BATCH = 4096
 
