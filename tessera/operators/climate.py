@@ -26,15 +26,6 @@ def latest_daily(readings: DataFrame) -> DataFrame:
     return best.select("station_key", "reading_date", "_v.temp_c", "_v.received_at")
 
 
-def merge_daily(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into a daily table: a re-send replaces the stored value
-    only when it arrived later.  Merging the same rows again changes nothing."""
-    if table is None:
-        return latest_daily(batch)
-    cols = ["station_key", "reading_date", "temp_c", "received_at"]
-    return latest_daily(table.select(*cols).unionByName(batch.select(*cols)))
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """Whether ``df`` is small enough to broadcast (one counting job)."""
     return df.limit(max_rows + 1).count() <= max_rows

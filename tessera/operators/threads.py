@@ -67,3 +67,20 @@ def question_high_scores(valid: DataFrame) -> DataFrame:
     return questions(valid).join(best, F.col("qid") == F.col("parent_id")).select(
         "qid", "tag", F.greatest(F.col("_best"), F.lit(0)).alias("high_score")
     )
+
+
+def answered_questions(postings: DataFrame) -> DataFrame:
+    """``(id, tag, best_score, accepted_score)`` for each question.
+
+    ``best_score`` is the highest of its answers, and ``accepted_score`` that
+    of the answer it accepts; an accepted id that names no answer to this very
+    question counts for nothing.  Repeated postings count once.
+    """
+    distinct = postings.select(*THREAD_COLUMNS, "accepted_answer").distinct()
+    answers = distinct.where(F.col("posting_type") == ANSWER)
+    best = answers.groupBy(F.col("parent_id").alias("_q")).agg(F.max("score").alias("best_score"))
+    own = answers.select(F.col("id").alias("_a"), F.col("parent_id").alias("_p"), F.col("score").alias("accepted_score"))
+    questions = distinct.where(F.col("posting_type") == QUESTION).select("id", "tag", "accepted_answer")
+    scored = questions.join(best, F.col("id") == F.col("_q"), "left")
+    accepted = scored.join(own, (F.col("accepted_answer") == F.col("_a")) & (F.col("id") == F.col("_p")), "left")
+    return accepted.select("id", "tag", "best_score", "accepted_score")

@@ -5,17 +5,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.colors import DEVIATION_STOPS, TEMPERATURE_STOPS
 from tessera.operators import climate, spatial, tiles
-from tessera.session import commit_version, current_version, output_dir, read_table
-from tessera.sources.climate import Readings, parse_readings, parse_stations
+from tessera.session import append_rows, appended_rows, new_output_dir, output_dir, read_table, write_table
+from tessera.sources.climate import Readings, parse_readings, parse_stations, station_key
 
 DEFAULT_TARGETS = [(0.0, 0.0), (45.0, 90.0), (-60.0, -120.0)]
 DEFAULT_POINTS = [(0.5, 0.5), (47.3, 8.6), (-33.2, 179.5)]
+DAILY = "station_key string, reading_date date, temp_c double, received_at timestamp"
 NORMALS_SPAN = (1975, 1989)
 DEVIATION_YEARS = list(range(1990, 2016))
 STOPS = {"temperatures": TEMPERATURE_STOPS, "deviations": DEVIATION_STOPS}
@@ -145,6 +148,30 @@ WHERE layer IN ('temperatures', 'deviations') AND year IS NOT NULL AND zoom BETW
   AND tile_x BETWEEN 0 AND (1 << zoom) - 1 AND tile_y BETWEEN 0 AND (1 << zoom) - 1"""
 
 
+_NORMALS_SQL = "normals AS (SELECT lat, lon, avg(temp_c) AS n FROM grid WHERE year BETWEEN 1975 AND 1989 GROUP BY lat, lon)"
+
+WORLD_YEARLY_TEMPERATURE_SQL = f"""WITH {CLIMATE_CTES_SQL}, {_grid_sql('SELECT DISTINCT year FROM averages')}, {_NORMALS_SQL}
+SELECT g.year, sum(g.temp_c * cos(radians(g.lat))) / sum(cos(radians(g.lat))) AS temp_c,
+  sum((g.temp_c - n.n) * cos(radians(g.lat))) / sum(cos(radians(g.lat))) AS deviation
+FROM grid g LEFT JOIN normals n USING (lat, lon) GROUP BY g.year"""
+
+STATION_COVERAGE_SQL = f"""WITH {CLIMATE_CTES_SQL},
+listed AS (SELECT DISTINCT concat(coalesce(stn, ''), CASE WHEN wban IS NOT NULL THEN '~' || wban ELSE '' END) AS station_key FROM stations),
+keys AS (SELECT station_key FROM listed UNION SELECT station_key FROM rd),
+years AS (SELECT DISTINCT year(reading_date)::INT AS year FROM rd),
+counts AS (SELECT station_key, year(reading_date)::INT AS year, count(*) AS n, count(DISTINCT reading_date) AS days FROM rd GROUP BY ALL)
+SELECT k.station_key, y.year, k.station_key IN (SELECT station_key FROM listed) AS registered, coalesce(c.n, 0)::BIGINT AS n_readings,
+  coalesce(c.days, 0)::INT AS days_present, coalesce(c.days, 0) / dayofyear(make_date(y.year, 12, 31)) AS share
+FROM keys k CROSS JOIN years y LEFT JOIN counts c ON c.station_key = k.station_key AND c.year = y.year"""
+
+TILE_REQUESTS_SERVED_SQL = f"""WITH {CLIMATE_CTES_SQL}, manifest AS ({TILE_MANIFEST_SQL}),
+years AS (SELECT DISTINCT year FROM averages)
+SELECT layer, zoom, year, count(*)::BIGINT AS hits FROM manifest
+WHERE year IN (SELECT year FROM years)
+  AND (layer = 'temperatures' OR year >= 1990 AND EXISTS (SELECT 1 FROM years WHERE year BETWEEN 1975 AND 1989))
+GROUP BY ALL"""
+
+
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_stations(read_table(spark, tables_dir, "stations")).valid
 
@@ -174,8 +201,7 @@ def read_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def latest_daily_readings(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the readings into the daily table at ``table_dir`` (a fresh one
-    by default) and return the merged table.  Each merge writes a new version
-    folder, so a failed run never leaves a half-written table behind."""
+    by default) and return the table's current rows."""
     parsed = readings(spark, tables_dir)
     root = output_dir(spark, "latest_daily_readings", table_dir)
     parsed.bad_dates.write.parquet(f"{root}/quarantine/{uuid.uuid4().hex}")  # one folder per run
@@ -183,12 +209,13 @@ def latest_daily_readings(spark: SparkSession, tables_dir: str, table_dir: str |
 
 
 def upsert_daily(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the versioned daily table under ``root``.
+    """Add the latest readings of ``batch`` to the daily table under ``root``.
 
-    The merge keeps the latest arrival per station and day, so a rerun with
-    the same rows changes nothing; each merge commits a complete new version.
+    Only the batch is written.  On reading, the latest arrival per station and
+    day counts, so a rerun with the same rows changes nothing.
     """
-    return commit_version(spark, root, climate.merge_daily(current_version(spark, root), batch))
+    append_rows(climate.latest_daily(batch), f"{root}/daily")
+    return climate.latest_daily(appended_rows(spark, f"{root}/daily", DAILY))
 
 
 def locate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,25 +311,134 @@ def render_grid_tile(
     return tiles.render_grid_tile(layer_grid(spark, tables_dir, layer, year), tile, STOPS[layer], "value")
 
 
-def tile_pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+TILE_KEYS = ["layer", "year", "zoom", "tile_x", "tile_y"]
+TILES = "pixels array<int>, as_of timestamp, layer string, year int, zoom int, tile_x int, tile_y int"
+
+
+def layered_grids(yearly: DataFrame) -> DataFrame:
+    """``(layer, year, lat, lon, value)`` of both map layers, from observations averaged by year."""
+    grids = spatial.yearly_grid(yearly).checkpoint(eager=True)
+    dev = spatial.grid_deviation(grids, spatial.grid_normals(grids, *NORMALS_SPAN), DEVIATION_YEARS)
+    return grids.select(F.lit("temperatures").alias("layer"), "year", "lat", "lon", F.col("temp_c").alias("value")).unionByName(
+        dev.select(F.lit("deviations").alias("layer"), "year", "lat", "lon", F.col("deviation").alias("value"))
+    )
+
+
+def stored_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The current tiles of the pyramid under ``root``.
+
+    A tile that was rendered again has one file more, and the one that knows
+    the later readings counts.
+    """
+    stored = spark.read.schema(TILES).parquet(f"{root}/tiles")
+    newest = stored.groupBy(*TILE_KEYS).agg(F.max("as_of").alias("as_of"))  # reads no pixels; a row per tile
+    current = newest.select(*[F.col(c).alias(f"_{c}") for c in newest.columns])
+    same = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(F.col(f"_{c}")) for c in newest.columns])
+    return stored.join(F.broadcast(current), same, "left_semi").select(*TILE_KEYS, "pixels")
+
+
+def tile_pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = None, received_before: str | None = None) -> DataFrame:
     """Raw stations and readings to every tile of zooms 0 to 3, both layers.
 
     Quarantines impossible dates; writes each tile under
-    ``layer/year/zoom/x/y`` and returns the written tiles.
+    ``layer/year/zoom/x/y`` and returns the written tiles.  With
+    ``received_before`` (a UTC time) later readings are left out.
     """
     out = output_dir(spark, "tile_pyramid", out_dir)
-    parsed = readings(spark, tables_dir)
+    raw = read_table(spark, tables_dir, "readings")
+    parsed = parse_readings(raw.where(F.col("received_at") < _utc(received_before)) if received_before else raw)
     parsed.bad_dates.write.parquet(f"{out}/quarantine")
     located = climate.locate(parsed.valid, stations(spark, tables_dir))
-    grids = spatial.yearly_grid(climate.location_yearly_average(located)).checkpoint(eager=True)
-    normals = spatial.grid_normals(grids, *NORMALS_SPAN)
-    dev = spatial.grid_deviation(grids, normals, DEVIATION_YEARS)
-    layered = grids.select(F.lit("temperatures").alias("layer"), "year", "lat", "lon", F.col("temp_c").alias("value")).unionByName(
-        dev.select(F.lit("deviations").alias("layer"), "year", "lat", "lon", F.col("deviation").alias("value"))
-    )
-    rendered = tiles.pyramid(layered, STOPS)
-    rendered.write.partitionBy("layer", "year", "zoom", "tile_x", "tile_y").parquet(f"{out}/tiles")
-    return spark.read.schema(rendered.schema).parquet(f"{out}/tiles").select("layer", "year", "zoom", "tile_x", "tile_y", "pixels")
+    rendered = tiles.pyramid(layered_grids(climate.location_yearly_average(located)), STOPS)
+    as_of = _utc(received_before) if received_before else F.lit(None).cast("timestamp")
+    rendered.withColumn("as_of", as_of).write.partitionBy(*TILE_KEYS).parquet(f"{out}/tiles")
+    return spark.read.schema(TILES).parquet(f"{out}/tiles").select(*TILE_KEYS, "pixels")
+
+
+def _utc(time: str) -> Column:
+    return F.lit(datetime.fromisoformat(time).replace(tzinfo=timezone.utc))
+
+
+def refresh_tile_pyramid(spark: SparkSession, tables_dir: str, root: str, since: str = "2015-07-01") -> DataFrame:
+    """Bring the pyramid under ``root`` up to date with the readings received at or after ``since`` (UTC).
+
+    A year is stale when one of these readings belongs to it and has a known
+    station; a stale year of the normals also changes every deviation.  Only
+    stale tiles are rendered and added; files written before stay as they are.
+    Returns ``layer, year, zoom, tile_x, tile_y`` of these tiles.
+    """
+    raw, known = read_table(spark, tables_dir, "readings"), stations(spark, tables_dir)
+    late = raw.where(F.col("received_at") >= _utc(since))
+    dated = climate.locate(parse_readings(late).valid, known).select(F.year("reading_date").alias("year")).distinct()
+    stale = sorted(row["year"] for row in dated.collect())  # calendar years
+    if not stale:
+        return spark.createDataFrame([], "layer string, year int, zoom int, tile_x int, tile_y int")
+    yearly = climate.location_yearly_average(climate.locate(parse_readings(raw).valid, known))
+    all_deviations = any(NORMALS_SPAN[0] <= year <= NORMALS_SPAN[1] for year in stale)
+    span = range(NORMALS_SPAN[0], NORMALS_SPAN[1] + 1)
+    needed = yearly if all_deviations else yearly.where(F.col("year").isin([*stale, *span]))
+    changed = F.col("year").isin(stale) | ((F.col("layer") == "deviations") & F.lit(all_deviations))
+    fresh = tiles.pyramid(layered_grids(needed).where(changed), STOPS)
+    as_of = F.lit(late.agg(F.max("received_at")).first()[0] + timedelta(microseconds=1))
+    path = f"{root}/tiles"
+    if spark.read.schema(TILES).parquet(path).where(F.col("as_of") == as_of).isEmpty():  # else these readings are in already
+        fresh.withColumn("as_of", as_of).write.mode("append").partitionBy(*TILE_KEYS).parquet(path)
+    return spark.read.schema(TILES).parquet(path).where(F.col("as_of") == as_of).select(*TILE_KEYS)
+
+
+def expected_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``layer, year, zoom, tile_x, tile_y`` of the tiles that :func:`tile_pyramid` renders, without rendering them."""
+    years = sorted(row["year"] for row in averages(spark, tables_dir).select("year").distinct().collect())
+    has_normals = any(NORMALS_SPAN[0] <= year <= NORMALS_SPAN[1] for year in years)
+    maps = [("temperatures", year) for year in years] + [("deviations", year) for year in years if has_normals and year in DEVIATION_YEARS]
+    places = spark.createDataFrame(tiles.pyramid_tiles(), "zoom int, tile_x int, tile_y int")
+    return spark.createDataFrame(maps, "layer string, year int").select("*", F.explode(F.array(*[F.lit(z) for z in tiles.ZOOMS])).alias("zoom")).join(places, "zoom").select(*TILE_KEYS)
+
+
+def tile_requests_served(spark: SparkSession, tables_dir: str, pyramid_dir: str | None = None) -> DataFrame:
+    """Requests per ``layer, zoom, year`` for tiles that the pyramid holds.
+
+    Looks the tiles up in the pyramid stored under ``pyramid_dir``, by its
+    folders alone; without one, in the list of tiles that it would hold.
+    """
+    manifest, _ = tiles.tile_manifest(read_table(spark, tables_dir, "tile_requests"))
+    held = spark.read.schema(TILES).parquet(f"{pyramid_dir}/tiles").select(*TILE_KEYS).distinct() if pyramid_dir else expected_tiles(spark, tables_dir)
+    # Most requests name a few tiles, so they are counted before the tiles are looked up.
+    asked = manifest.groupBy(*TILE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return asked.join(held, TILE_KEYS, "left_semi").groupBy("layer", "zoom", "year").agg(F.sum("n").alias("hits"))
+
+
+def world_yearly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(year, temp_c, deviation)``: the world's mean temperature and its distance from normal.
+
+    Each cell of the yearly grid weighs as much as its area, which shrinks
+    with the cosine of the latitude.  Without normals deviations are null.
+    """
+    grids = spatial.yearly_grid(averages(spark, tables_dir)).checkpoint(eager=True)
+    normals = spatial.grid_normals(grids, *NORMALS_SPAN).withColumnRenamed("temp_c", "normal")
+    area = F.cos(F.radians("lat"))
+    mean = lambda value: F.sum(value * area) / F.sum(area)
+    with_normals = grids.join(F.broadcast(normals), ["lat", "lon"], "left")  # one row per cell
+    return with_normals.groupBy("year").agg(mean(F.col("temp_c")).alias("temp_c"), mean(F.col("temp_c") - F.col("normal")).alias("deviation"))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings and the share of days present, for every station key and every year with readings.
+
+    Keys come from the registry, usable coordinates or not, and from the
+    readings; ``registered`` tells whether the registry has a key.
+    """
+    valid = readings(spark, tables_dir).valid.select("station_key", F.year("reading_date").alias("year"), "reading_date")
+    daily = valid.groupBy("station_key", "year", "reading_date").agg(F.count(F.lit(1)).alias("n"))  # evens out stations with most readings
+    counts = daily.groupBy("station_key", "year").agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).cast("int").alias("days_present"))
+    counts = write_table(counts, new_output_dir(spark, "station_coverage"))
+    years = sorted(row["year"] for row in counts.select("year").distinct().collect())  # calendar years
+    listed = read_table(spark, tables_dir, "stations").select(station_key().alias("station_key"), F.lit(True).alias("registered"))
+    keys = listed.unionByName(counts.select("station_key", F.lit(False).alias("registered"))).groupBy("station_key").agg(F.max("registered").alias("registered"))
+    pairs = keys.withColumn("year", F.explode(F.array(*[F.lit(year) for year in years]).cast("array<int>")))
+    days = F.dayofyear(F.make_date(F.col("year"), F.lit(12), F.lit(31)))
+    return pairs.join(counts, ["station_key", "year"], "left").na.fill(0, ["n_readings", "days_present"]).select(
+        "station_key", "year", "registered", "n_readings", "days_present", (F.col("days_present") / days).alias("share"))
 
 
 def tile_pyramid_direct(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import coding, text
 from tessera.session import output_dir, read_table, write_table
@@ -174,3 +175,16 @@ def prefix_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An optimal binary prefix (Huffman) code for the article characters."""
     return coding.prefix_code(text.char_frequencies(articles(spark, tables_dir).valid))
 
+
+def compress_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack all article texts with one optimal prefix code and restore them from what was written.
+
+    Stores the code and the packed bits.  Returns ``line_no``, the restored
+    ``text``, its ``n_bits`` without padding and ``total_bits`` of all articles.
+    """
+    valid = articles(spark, tables_dir).valid
+    out = output_dir(spark, "compress_articles", out_dir)
+    code = write_table(coding.prefix_code(text.char_frequencies(valid)), f"{out}/code")
+    packed = write_table(coding.encode_texts(valid, code), f"{out}/packed")
+    total = packed.agg(F.coalesce(F.sum("n_bits"), F.lit(0))).first()[0]
+    return coding.decode_texts(packed, code).withColumn("total_bits", F.lit(total).cast("bigint"))

@@ -11,8 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -65,38 +64,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _head(spark: SparkSession, root: str) -> Row | None:
-    """The newest entry of the table under ``root``; none before the first commit."""
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` to the Parquet table at ``path``; what is stored already stays as it is."""
+    df.write.mode("append").parquet(path)
+
+
+def appended_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows added to the table at ``path`` so far; none before the first."""
     try:
-        return spark.read.parquet(f"{root}/head").orderBy(F.desc("number"), F.desc("version")).first()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-
-
-def current_version(spark: SparkSession, root: str, empty_schema: str | None = None) -> DataFrame | None:
-    """The version of the table under ``root`` that its ``head`` pointer names.
-
-    Without one (nothing committed yet) returns an empty table of
-    ``empty_schema``, or ``None`` when no schema is given.
-    """
-    head = _head(spark, root)
-    if head is None:
-        return None if empty_schema is None else spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(head["version"])
-
-
-def commit_version(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as a complete new version under ``root``, then append a
-    ``head`` entry naming it, and return the stored version.
-
-    The newest ``head`` entry wins; a failed write adds no entry, so readers
-    never see a half-written table, and nothing already stored is removed.
-    """
-    version = f"{root}/versions/{uuid.uuid4().hex}"
-    stored = write_table(df, version)
-    head = _head(spark, root)
-    entry = spark.createDataFrame([(version, head["number"] + 1 if head else 0)], "version string, number bigint")
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/head")
-    return stored
+        return spark.createDataFrame([], schema)

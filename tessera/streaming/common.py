@@ -1,14 +1,13 @@
-"""Stream sources and versioned result tables."""
+"""Stream sources and tables that grow by a batch at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.session import commit_version, current_version
-
-__all__ = ["commit_version", "current_version", "merge_into", "read_stream", "run_available", "table_pattern"]
+from tessera.session import append_rows
 
 
 def table_pattern(tables_dir: str, name: str) -> str:
@@ -28,17 +27,15 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def merge_into(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into the table at ``root``.
+def append_into(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch, with its number ``batch``, to the table at ``path``.
 
-    ``merge(current, batch)`` must be idempotent: merging a batch twice gives
-    the same table as merging it once, so replays after a failure are safe.
+    A batch can be written twice after a failure, so readers take the newest
+    or best row of each key and never count rows.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = current_version(spark, root)
-        commit_version(spark, root, merge(current, batch))
+        append_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), path)
 
     return run
 

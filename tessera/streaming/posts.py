@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import posts as ops
-from tessera.session import output_dir, read_table
+from tessera.session import appended_rows, output_dir, read_table
 from tessera.sources.feeds import parse_feed_posts
-from tessera.streaming.common import current_version, merge_into, read_stream, run_available, table_pattern
+from tessera.streaming.common import append_into, read_stream, run_available, table_pattern
 
-FIRST_COLUMNS = ["text", "_p"]
+FIRST = "text string, _p struct<author: string, seq: bigint, retweets: int>, batch bigint"
 
 
 def _first(df: DataFrame) -> DataFrame:
@@ -19,21 +19,14 @@ def _first(df: DataFrame) -> DataFrame:
     return df.groupBy("text").agg(F.min("_p").alias("_p"))
 
 
-def _merge_first(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch.select(*FIRST_COLUMNS)
-    if current is not None:
-        rows = current.select(*FIRST_COLUMNS).unionByName(rows)
-    return _first(rows)
-
-
 def trending_stream(
     spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Maintain the first-wins post per text among keyword posts; return the ranked list.
 
-    The state store holds one row per text (the current winner); the table
-    under ``root`` is min-merged per batch, and the ranking is computed from
-    the table when asked for.
+    The state store holds one row per text (the current winner).  Each batch
+    adds its new winners to the table under ``root``; the least per text is the
+    first of all, and the ranking is computed from these when asked for.
     """
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     valid = parse_feed_posts(stream).valid
@@ -41,12 +34,9 @@ def trending_stream(
     keyed = valid.where(ops.mentions_any(keywords)).select(
         "text", F.struct(F.col("author"), F.col("seq"), F.col("retweets")).alias("_p")
     )
-    writer = _first(keyed).writeStream.outputMode("update").foreachBatch(merge_into(f"{root}/table", _merge_first))
+    writer = _first(keyed).writeStream.outputMode("update").foreachBatch(append_into(f"{root}/table"))
     run_available(writer, f"{root}/checkpoint")
-    table = current_version(
-        spark, f"{root}/table", "text string, _p struct<author: string, seq: bigint, retweets: int>"
-    )
-    merged = table.select("text", "_p.author", "_p.seq", "_p.retweets")
+    merged = _first(appended_rows(spark, f"{root}/table", FIRST)).select("text", "_p.author", "_p.seq", "_p.retweets")
     return ops.trending(merged)
 
 

@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import output_dir, read_table
+from tessera.session import appended_rows, output_dir, read_table
 from tessera.sources.climate import parse_readings, parse_stations
-from tessera.streaming.common import current_version, merge_into, read_stream, run_available, table_pattern
+from tessera.streaming.common import append_into, read_stream, run_available, table_pattern
 
+CLEAN = "station_key string, reading_date date, temp_c double, received_at timestamp"
 LATEST_COLUMNS = ["station_key", "reading_date", "temp_c", "received_at"]
 
 
@@ -21,13 +22,6 @@ def _latest(df: DataFrame) -> DataFrame:
     return best.select("station_key", "_v.reading_date", "_v.temp_c", "_v.received_at")
 
 
-def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch.select(*LATEST_COLUMNS)
-    if current is not None:
-        rows = current.select(*LATEST_COLUMNS).unionByName(rows)
-    return _latest(rows)
-
-
 def latest_batch(readings: DataFrame) -> DataFrame:
     """The batch form of :func:`live_station_readings`."""
     return _latest(parse_readings(readings).valid)
@@ -43,21 +37,19 @@ def live_station_readings(
     """Keep the latest valid reading per station while readings arrive.
 
     The streaming aggregate holds one row per station in the checkpointed
-    state store; each batch's updated rows are max-merged into the table under
-    ``root`` (late rows replace a value only when they arrived later).
+    state store; each batch adds its updated rows to the table under ``root``,
+    and the latest per station counts (late rows replace a value only when they
+    arrived later).
     Restarting with the same ``root`` resumes from the checkpoint.
     """
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     latest = _latest(parse_readings(stream).valid)
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge_into(f"{root}/table", _merge_latest))
+    writer = latest.writeStream.outputMode("update").foreachBatch(append_into(f"{root}/table"))
     run_available(writer, f"{root}/checkpoint")
-    return current_version(
-        spark, f"{root}/table", "station_key string, reading_date date, temp_c double, received_at timestamp"
-    )
+    return _latest(appended_rows(spark, f"{root}/table", f"{CLEAN}, batch bigint"))
 
 
 COMMITS = "batch bigint, clean string, quarantine string, dropped string"
-CLEAN = "station_key string, reading_date date, temp_c double, received_at timestamp"
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
@@ -108,16 +100,7 @@ def readings_ingest(
     return ingested(spark, root)
 
 
-YEARLY_COLUMNS = ["year", "lat", "lon", "_sum", "_n"]
-
-
-def _merge_yearly(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Replace the running totals of the keys this batch updated."""
-    rows = batch.select(*YEARLY_COLUMNS)
-    if current is None:
-        return rows
-    keep = current.select(*YEARLY_COLUMNS).join(rows.select("year", "lat", "lon"), ["year", "lat", "lon"], "left_anti")
-    return keep.unionByName(rows)
+TOTALS = "year int, lat double, lon double, _sum double, _n bigint, batch bigint"
 
 
 def yearly_average(
@@ -135,10 +118,11 @@ def yearly_average(
     totals = located.groupBy(F.year("reading_date").alias("year"), "lat", "lon").agg(
         F.sum("temp_c").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge_into(f"{root}/table", _merge_yearly))
+    writer = totals.writeStream.outputMode("update").foreachBatch(append_into(f"{root}/table"))
     run_available(writer, f"{root}/checkpoint")
-    table = current_version(spark, f"{root}/table", "year int, lat double, lon double, _sum double, _n bigint")
-    return table.select("year", "lat", "lon", (F.col("_sum") / F.col("_n")).alias("temp_c"))
+    # Totals only grow, so the newest of a key is the one of its last batch.
+    newest = F.max_by(F.col("_sum") / F.col("_n"), "batch").alias("temp_c")
+    return appended_rows(spark, f"{root}/table", TOTALS).groupBy("year", "lat", "lon").agg(newest)
 
 
 def live_station_readings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
