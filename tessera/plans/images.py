@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import images as ops
 from tessera.session import output_dir, read_table, write_table
+from tessera.sources.image_files import read_image_files
 from tessera.sources.images import unpack_pixels
 
 # Pixels of complete images with their channels, as a CTE named ``pixels``.
@@ -42,3 +43,10 @@ def box_blur(spark: SparkSession, tables_dir: str, radius: int = 3, out_dir: str
     checked = unpack_pixels(read_table(spark, tables_dir, "image_pixels"))
     out = output_dir(spark, "box_blur", out_dir)
     return write_table(ops.box_blur(checked.valid, radius), f"{out}/blurred")
+
+
+def load_image_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFrame:
+    """The pixels of all image files below ``files_dir``, as the image jobs read them; other files are quarantined."""
+    checked = read_image_files(spark, files_dir)
+    checked.rejected.write.parquet(f"{out_dir}/quarantine")
+    return write_table(checked.valid, f"{out_dir}/pixels")
