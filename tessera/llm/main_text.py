@@ -2,12 +2,13 @@
 
 A page is a tree of blocks.  The trees of a host's pages are aligned by simple
 tree matching.  Text that stays the same on most of them belongs to the host's
-template; the part of the tree that holds most of the text that varies is the
-article.  Parts that name themselves as menus, adverts, comments and the like
-are left out anywhere, which also serves hosts with few pages.
+template; text that varies is the article, together with the headings between.
+Parts that name themselves as menus, adverts, comments and the like are left
+out anywhere, as their text can vary, too.
 
-Pages of one shape align node by node, so Spark adds up their statistics, and
-only the distinct shapes of a host are matched with each other.
+Pages of one shape align node by node, so Spark adds up their statistics.  Each
+distinct shape is matched with its host's commonest one, by itself, and what
+they have in common is added up again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +36,16 @@ _RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
            "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-_BOXES = {"html", "body", "div", "section", "main", "article", "table", "tbody", "tr", "td", "center"}
 _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "menu", "button", "select", "dialog"}
 #: Words in classes, ids and roles of parts that are not the article.
 _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
                 "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                 "notices", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor",
                 "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that stand beside these without another meaning: "comment-list" is aside, "search-tips" is not.
+_PLAIN_NAMES = {"area", "bar", "block", "bottom", "box", "buttons", "container", "content", "footer", "form", "global", "header", "inner", "item", "items", "left", "links",
+                "list", "main", "outer", "page", "panel", "right", "section", "site", "slot", "thread", "top", "unit", "wrap", "wrapper"}
+_HEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 
 Tree = list[tuple[int, str]]
 
@@ -88,7 +91,8 @@ def parse(page: str | None) -> tuple[Tree, list[tuple[int, str]]]:
             open_tag = nodes[stack[-1]][1].split(".")[0]
             if open_tag == "p" or open_tag == tag in {"li", "tr", "td", "th", "dt", "dd", "option"}:
                 stack.pop()
-            names = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in _NAMES.findall(rest)).lower())
+            given = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)).lower()
+            names = filter(None, ("-".join(re.findall(r"[a-z]+", name)) for name in given.split()))
             label, parent = ".".join([tag, *names]), stack[-1]
             if last_child[parent] < 0 or nodes[last_child[parent]][1] != label:
                 last_child[parent] = len(nodes)
@@ -146,32 +150,23 @@ def _is_aside(tree: Tree, i: int) -> bool:
         while parent >= 0 and tree[parent][1].split(".")[0] != "article":
             parent = tree[parent][0]
         return parent < 0
-    return tag in _ASIDE_TAGS or tag not in {"html", "body", "article", "main"} and not _ASIDE_NAMES.isdisjoint(names)
+    if tag in _ASIDE_TAGS:
+        return True
+    words = [set(name.split("-")) for name in names]
+    return tag not in {"html", "body", "article", "main"} and any(name & _ASIDE_NAMES and name <= _ASIDE_NAMES | _PLAIN_NAMES for name in words)
 
 
 def article_nodes(tree: Tree, chars: np.ndarray, constant: np.ndarray) -> list[int]:
     """The nodes of ``tree`` whose text is the article, by the text in each and whether it is the template's."""
-    below = _children(tree)
     aside = np.zeros(len(tree), bool)
     for i, (parent, _) in enumerate(tree):
         aside[i] = parent >= 0 and aside[parent] or _is_aside(tree, i)
-    own = np.where(aside | constant, 0, chars)
-    if not own.any():  # nothing varies: all pages have the same text
-        constant, own = np.zeros(len(tree), bool), np.where(aside, 0, chars)
-    total = own.astype(np.int64)
-    for i in reversed(range(1, len(tree))):
-        total[tree[i][0]] += total[i]
-    root = 0
-    while below[root] and not own[root]:
-        texts = [c for c in below[root] if total[c] and tree[c][1].split(".")[0] not in _BOXES]
-        largest = max(below[root], key=lambda c: total[c])
-        if texts or 2 * total[largest] <= total[root]:
-            break
-        root = largest
-    inside = np.zeros(len(tree), bool)
-    for i, (parent, _) in enumerate(tree):
-        inside[i] = i == root or parent >= 0 and inside[parent]
-    return np.flatnonzero(inside & ~aside & ~constant).tolist()
+    article = ~aside & ~constant & (chars > 0)
+    if not article.any():  # nothing varies: all pages have the same text
+        return np.flatnonzero(~aside & (chars > 0)).tolist()
+    # A heading such as "Summary" is the same in all articles; the site's own name stands in an h1 or away from them.
+    parents = {tree[i][0] for i in np.flatnonzero(article)}
+    return [i for i, (parent, label) in enumerate(tree) if article[i] or constant[i] and not aside[i] and parent in parents and label.split(".")[0] in _HEADINGS]
 
 
 def _shape(tree: Tree) -> int:
@@ -180,25 +175,32 @@ def _shape(tree: Tree) -> int:
     return int(window_hashes(words, len(words)).view(np.int64)[0])
 
 
-def _wrappers(nodes: pd.DataFrame) -> pd.DataFrame:
-    """The article's nodes for every shape of one host, from the statistics of its nodes."""
-    shapes = []
-    for shape, rows in nodes.sort_values(["shape", "node"]).groupby("shape"):
-        shapes.append((int(rows["pages"].iloc[0]), shape, list(zip(rows["parent"], rows["label"])), rows))
-    shapes.sort(key=lambda x: (-x[0], x[1]))
-    n_pages, common = sum(x[0] for x in shapes), shapes[0][2]
-    matched = [match_trees(tree, common) for _, _, tree, _ in shapes]
-    texts: list[dict[int, int]] = [{} for _ in common]  # the pages with each constant text, for each node of the commonest shape
-    for pairs, (pages, _, _, rows) in zip(matched, shapes):
-        for i, (low, high) in enumerate(zip(rows["low"], rows["high"])):
-            if i in pairs and low == high:
-                texts[pairs[i]][low] = texts[pairs[i]].get(low, 0) + pages
-    least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages)
-    out = []
-    for pairs, (_, shape, tree, rows) in zip(matched, shapes):
-        constant = np.array([low == high and i in pairs and texts[pairs[i]][low] >= least for i, (low, high) in enumerate(zip(rows["low"], rows["high"]))])
-        out.append((nodes["host"].iloc[0], shape, article_nodes(tree, rows["chars"].to_numpy(), constant)))
-    return pd.DataFrame(out, columns=["host", "shape", "article"])
+_NODES = "array<struct<node:int,parent:int,label:string,low:long,high:long,chars:long,place:int>>"
+
+
+def _tree(nodes: list[dict]) -> Tree:
+    return [(node["parent"], node["label"]) for node in nodes]
+
+
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shape's nodes with their places in the host's commonest shape, or -1."""
+    for batch in batches:
+        for k, row in enumerate(batch.select(["nodes", "common"]).to_pylist()):
+            pairs = match_trees(_tree(row["nodes"]), _tree(row["common"]))
+            nodes = [{**node, "place": pairs.get(i, -1)} for i, node in enumerate(row["nodes"])]
+            yield pa.RecordBatch.from_arrays([*(batch[c].slice(k, 1) for c in ("host", "shape", "pages")), pa.array([nodes], batch["nodes"].type)],
+                                             ["host", "shape", "pages", "nodes"])
+
+
+def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The article's nodes of each shape, given the constant texts of its host."""
+    for batch in batches:
+        found = []
+        for row in batch.select(["nodes", "template"]).to_pylist():
+            template = {(text["place"], text["low"]) for text in row["template"] or ()}
+            constant = np.array([node["low"] == node["high"] and (node["place"], node["low"]) in template for node in row["nodes"]])
+            found.append(article_nodes(_tree(row["nodes"]), np.array([node["chars"] for node in row["nodes"]]), constant))
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["shape"], pa.array(found, pa.list_(pa.int32()))], ["host", "shape", "article"])
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
@@ -224,7 +226,18 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     schema = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.string(), *[pa.int64()] * 4]
     rows = pages.select("host", "html").mapInArrow(measure, "host string, shape long, node int, parent int, label string, pages long, low long, high long, chars long")
     nodes = rows.groupBy(*names[:5]).agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("chars").alias("chars"))
-    return nodes.groupBy("host").applyInPandas(_wrappers, "host string, shape long, article array<int>")
+    node = F.struct("node", "parent", "label", "low", "high", "chars", F.lit(-1).alias("place"))
+    shapes = nodes.groupBy("host", "shape").agg(F.max("pages").alias("pages"), F.array_sort(F.collect_list(node)).alias("nodes"))
+    shapes = write_table(shapes, new_output_dir(pages.sparkSession, "page_shapes"))
+    hosts = shapes.groupBy("host").agg(F.max_by("nodes", F.struct("pages", "shape")).alias("common"), F.sum("pages").alias("host_pages"))
+    placed = shapes.join(hosts.select("host", "common"), "host").mapInArrow(_placed, f"host string, shape long, pages long, nodes {_NODES}")
+    placed = write_table(placed, new_output_dir(pages.sparkSession, "matched_shapes"))
+    texts = placed.select("host", "pages", F.inline("nodes")).where("low = high AND place >= 0 AND chars > 0")
+    counts = texts.groupBy("host", "place", "low").agg(F.sum("pages").alias("n"))
+    common = F.col("n") >= F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("host_pages"))
+    # Few texts can be on half of all pages, so a host's template is no longer than a page.
+    template = counts.join(hosts.select("host", "host_pages"), "host").where(common).groupBy("host").agg(F.collect_list(F.struct("place", "low")).alias("template"))
+    return placed.join(template, "host", "left").select("host", "shape", "nodes", "template").mapInArrow(_articles, "host string, shape long, article array<int>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
