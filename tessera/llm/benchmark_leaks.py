@@ -125,10 +125,10 @@ class Index:
         return {item: (similarity, -start, size) for item, (similarity, start, size) in best.items()}
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, np.ndarray]]]:
     """The items' words, in blocks of bounded size."""
     block, size = [], 0
-    for row in items.select("item_id", "text").where("item_id IS NOT NULL").toLocalIterator():
+    for row in items.select("item_id", "text").toLocalIterator():
         words = word_hashes(plain(row["text"]))
         if len(words):
             block.append((row["item_id"], words))
@@ -146,7 +146,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     and ``start`` and ``n_words`` of the best window, in words.  Texts are
     compared in lower case and without ASCII punctuation.  Items shorter than
     a shingle must occur as they are.  Null and empty texts match nothing.
-    Repeated documents have repeated rows; repeated items have one.
+    Repeated documents have repeated rows; repeated items have one.  Items
+    without an id count as one item, whose id is null.
     """
     spark = docs.sparkSession
 
@@ -168,6 +169,17 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The input rows that hold no benchmark item, with all their columns."""
-    leaked = find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The input rows that hold no benchmark item, with all their columns. Ids play no part, and can be null."""
+    spark = docs.sparkSession
+
+    def clean(rows: DataFrame, block: list[tuple[int | None, np.ndarray]]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(block)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = Index(shared.value)
+            for batch in batches:
+                yield batch.filter(pa.array([not index.search(word_hashes(plain(text.as_py()))) for text in batch["text"]], pa.bool_()))
+
+        return rows.mapInArrow(run, rows.schema)
+
+    return reduce(clean, _blocks(items), docs)

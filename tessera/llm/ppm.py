@@ -7,9 +7,10 @@ is the sum over its bytes; texts are taken in lower case (A-Z) as words between
 single spaces and an end mark.
 
 Counting runs over all training texts in Spark.  What every worker has to hold
-is bounded: the trie keeps its ``MAX_NODES`` commonest entries or fewer, and
-only the ``MAX_WORDS`` commonest words are sent out for the word counts.  The
-counts of all other words are joined.
+is bounded: the trie sent out has the commonest contexts with ``MAX_NODES``
+entries or fewer, and the word counts those of the ``MAX_WORDS`` commonest words
+or fewer.  Bytes after other contexts are predicted from all counts, dealt out
+by context, and joined, as are the counts of other words.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,9 @@ from tessera.session import new_output_dir, write_table
 ORDER = 5
 MAX_NODES = 1 << 22
 MAX_WORDS = 1 << 19
+#: Entries predicted from in one task, and the bytes before the predicted one by which they are dealt out.
+PART_NODES = 1 << 21
+NEAR = 3
 #: Bytes of text handled at once.
 BLOCK = 1 << 21
 
@@ -105,6 +110,25 @@ def commonest(counts: DataFrame, most: int) -> Column:
     return F.col("n") >= 2**least
 
 
+def common_contexts(nodes: DataFrame, most: int) -> tuple[DataFrame, bool]:
+    """The entries of the commonest contexts, ``most`` or fewer, and whether these are all.
+
+    A context is never commoner than its own end, so all that a kept one falls
+    back on is kept, too.
+    """
+    context = F.shiftright("key", 8)
+    totals = nodes.groupBy("level", context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("entries"))
+    sizes = dict(map(tuple, totals.groupBy(F.floor(F.log2("total")).cast("int")).agg(F.sum("entries")).collect()))
+    least, entries = max(sizes, default=0) + 1, 0
+    while least > 0 and entries + sizes.get(least - 1, 0) <= most:
+        least -= 1
+        entries += sizes.get(least, 0)
+    if least == 0:
+        return nodes, True
+    kept = totals.where(F.col("total") >= 2**least).select(F.col("level").alias("of"), "context")
+    return nodes.join(kept, (F.col("level") == F.col("of")) & (context == F.col("context")), "left_semi"), False
+
+
 def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted key stands among the sorted ``keys``, and whether it is there."""
     if not len(keys):
@@ -184,14 +208,45 @@ class Trie:
         return out
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def _levels(level: np.ndarray, key: np.ndarray, n: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and their counts for each level, words included."""
+    order = np.lexsort((key, level))
+    level, key, n = level[order], key[order], n[order]
+    return [(key[level == k], n[level == k]) for k in range(_WORD + 1)]
+
+
+def predict_all(grams: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(gram, log10)``: the log probability of each distinct ``gram`` by all ``nodes``.
+
+    Grams and entries meet by the ``NEAR`` bytes before the predicted one.
+    Entries of shorter contexts are bounded by the alphabet and go to all.
+    """
+    spark = grams.sparkSession
+    short = nodes.where(F.col("level") < NEAR).toArrow()
+    shared = spark.sparkContext.broadcast([short[c].to_numpy() for c in ("level", "key", "n")])
+    near = lambda key: F.shiftright(key, 8).bitwiseAND((1 << 8 * NEAR) - 1)
+    parts = F.lit(1 + nodes.count() // PART_NODES)
+    group = lambda key: F.pmod(F.xxhash64(near(key)), parts).alias("part")
+
+    def predict(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        columns = [np.concatenate([a, known[c].to_numpy()]) for a, c in zip(shared.value, ("level", "key", "n"))]
+        wanted = asked["gram"].to_numpy()
+        return pd.DataFrame({"gram": wanted, "log10": Trie(_levels(*columns)[:_WORD]).log10(wanted) if len(wanted) else np.empty(0)})
+
+    asked = grams.select("gram", group("gram")).groupBy("part")
+    known = nodes.where(F.col("level") >= NEAR).select("level", "key", "n", group("key")).groupBy("part")
+    return asked.cogroup(known).applyInPandas(predict, "gram long, log10 double")
+
+
+def score_documents(docs: DataFrame, held_out: Column, max_nodes: int = MAX_NODES) -> DataFrame:
     """Scores ``docs`` (``doc_id``, ``text``) by a model of those where ``held_out`` is not true.
 
     One row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens that the training texts have), ``train_tokens``,
     ``base_score`` (by smoothed word frequencies) and ``score`` (by the model),
     both as log10 of the text's probability.  Null texts are empty.  Without
-    training texts every byte is equally likely.
+    training texts every byte is equally likely.  ``max_nodes`` bounds what is
+    sent to all workers, and changes no score.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -200,16 +255,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     n_words, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = commonest(words, MAX_WORDS)
 
-    def sorted_arrays(table: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    def sorted_arrays(table: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
         rows = table.toArrow()
-        level, key, n = (rows[c].to_numpy() for c in ("level", "key", "n"))
-        order = np.lexsort((key, level))
-        level, key, n = level[order], key[order], n[order]
-        return {k: (key[level == k], n[level == k]) for k in range(_WORD + 1)}
+        return _levels(*(rows[c].to_numpy() for c in ("level", "key", "n")))
 
-    kept = sorted_arrays(nodes.where(commonest(nodes, MAX_NODES)))
-    common = sorted_arrays(words.where(is_common))[_WORD]
-    model = spark.sparkContext.broadcast(([kept[k] for k in range(ORDER + 1)], common))
+    kept, complete = common_contexts(nodes, max_nodes)
+    model = spark.sparkContext.broadcast((sorted_arrays(kept)[:_WORD], sorted_arrays(words.where(is_common))[_WORD]))
 
     def word_score(n: np.ndarray | float):
         return np.log10((n + 0.5) / (n_words + 0.5 * (n_kinds + 1)))
@@ -222,7 +273,14 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             done = 0
             for n_texts, block, ends in _text_blocks(batch["text"]):
                 starts = np.concatenate([[0], ends[:-1]])
-                scores = np.add.reduceat(trie.log10(_fresh(_grams(block), ends)), starts)
+                grams = _fresh(_grams(block), ends)
+                by_byte = trie.log10(grams)
+                far, far_text, times = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+                if not complete:
+                    at = np.flatnonzero(~_found(trie.contexts[ORDER], grams >> 8)[1])
+                    by_byte[at] = 0
+                    (far_text, far), times = np.unique(np.stack([np.searchsorted(ends, at, side="right"), grams[at]]), axis=1, return_counts=True)
+                scores = np.add.reduceat(by_byte, starts)
                 hashes = word_hashes(block).view(np.int64)
                 text_of = np.searchsorted(ends, word_edges(block)[:, 1], side="right")
                 hashes, text_of = np.append(hashes, np.full(n_texts, _END_WORD)), np.append(text_of, np.arange(n_texts))
@@ -230,21 +288,25 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 known = np.bincount(text_of[there], minlength=n_texts)
                 base = np.bincount(text_of[there], word_score(key_counts[at[there]]), minlength=n_texts)
                 rare, rare_text = hashes[~there], text_of[~there]
-                rows = part + row + np.arange(n_texts)
+                rows, more = part + row + np.arange(n_texts), len(rare) + len(far)
                 empty = lambda n, kind: pa.nulls(n, kind)
+                padded = lambda values, kind: pa.array(np.append(values, np.zeros(more, kind)))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(rows, rows[rare_text])),
-                    pa.concat_arrays([batch["doc_id"].slice(done, n_texts), empty(len(rare), pa.int64())]),
-                    pa.concat_arrays([batch["held_out"].slice(done, n_texts), empty(len(rare), pa.bool_())]),
-                    pa.concat_arrays([empty(n_texts, pa.int64()), pa.array(rare)]),
-                    pa.array(np.append(np.bincount(text_of, minlength=n_texts), np.zeros(len(rare), np.int64))),
-                    pa.array(np.append(known, np.zeros(len(rare), np.int64))),
-                    pa.array(np.append(base, np.zeros(len(rare)))),
-                    pa.array(np.append(scores, np.zeros(len(rare))))],
-                    ["row", "doc_id", "held_out", "word", "n_tokens", "n_known", "base", "score"])
+                    pa.array(np.concatenate([rows, rows[rare_text], rows[far_text]])),
+                    pa.concat_arrays([batch["doc_id"].slice(done, n_texts), empty(more, pa.int64())]),
+                    pa.concat_arrays([batch["held_out"].slice(done, n_texts), empty(more, pa.bool_())]),
+                    pa.concat_arrays([empty(n_texts, pa.int64()), pa.array(rare), empty(len(far), pa.int64())]),
+                    pa.concat_arrays([empty(n_texts + len(rare), pa.int64()), pa.array(far)]),
+                    pa.array(np.append(np.zeros(n_texts + len(rare), np.int64), times)),
+                    padded(np.bincount(text_of, minlength=n_texts), np.int64), padded(known, np.int64), padded(base, float), padded(scores, float)],
+                    ["row", "doc_id", "held_out", "word", "gram", "times", "n_tokens", "n_known", "base", "score"])
                 row, done = row + n_texts, done + n_texts
 
-    scored = docs.mapInArrow(score, "row long, doc_id long, held_out boolean, word long, n_tokens long, n_known long, base double, score double")
+    scored = docs.mapInArrow(score, "row long, doc_id long, held_out boolean, word long, gram long, times long, n_tokens long, n_known long, base double, score double")
+    if not complete:
+        scored = write_table(scored, new_output_dir(spark, "scored_texts"))
+        far = predict_all(scored.select("gram").where("gram IS NOT NULL").distinct(), nodes)
+        scored = scored.join(far, "gram", "left").withColumn("score", F.col("score") + F.col("times") * F.coalesce("log10", F.lit(0.0)))
     rest = words.where(~is_common).select(F.col("key").alias("word"), "n")
     joined = scored.join(rest, "word", "left")
     own = F.when(F.col("word").isNotNull(), F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (n_words + 0.5 * (n_kinds + 1)))).otherwise(F.col("base"))

@@ -49,11 +49,13 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     document with a smaller ``doc_id``.  Windows are those of the input, so a
     passage stays whole in the first document that has it.  White space around
     the kept words stays.  Null texts stay null and have no words.  Documents
-    without an id, or with equal ids, remove nothing from each other.
+    without an id, or with equal ids, remove nothing from each other; equal ids
+    with different texts are cut each at its own places.
     """
     spark = docs.sparkSession
-    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
-    docs = docs.select("doc_id", "text")
+    digest = F.xxhash64("text").alias("digest")
+    whole = docs.select("doc_id", "text", digest, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    docs = docs.select("doc_id", "text", digest)
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,11 +65,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     def repeatable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, shared in zip(batch["doc_id"].to_pylist(), batch["text"], batch["marks"]):
+            for doc_id, digest, text, shared in zip(batch["doc_id"].to_pylist(), batch["digest"].to_pylist(), batch["text"], batch["marks"]):
                 hashes, own = _windows(text.as_py(), width)
                 at = np.flatnonzero(np.isin(own, shared.values.to_numpy()))
                 found = window_hashes(hashes, width)[at].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(at), doc_id)), pa.array(at, pa.int32())], ["window", "doc_id", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(at), doc_id)), pa.array(np.full(len(at), digest)), pa.array(at, pa.int32())],
+                                                 ["window", "doc_id", "digest", "at"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,11 +88,11 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     marked = write_table(held.mapInArrow(marks, "mark long, doc_id long"), new_output_dir(spark, "passage_marks"))
     shared = marked.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("mark")
     by_doc = marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    windows = write_table(held.join(by_doc, "doc_id").mapInArrow(repeatable, "window long, doc_id long, at int"), new_output_dir(spark, "windows"))
+    windows = write_table(held.join(by_doc, "doc_id").mapInArrow(repeatable, "window long, doc_id long, digest long, at int"), new_output_dir(spark, "windows"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    repeated = windows.join(first, "window").where("doc_id > first").groupBy("doc_id", "digest").agg(F.collect_set("at").alias("starts"))
     out = StructType().add("text", "string").add("n_words", "long").add("n_removed", "long").add(whole.schema["row"])
-    return whole.join(repeated, "doc_id", "left").mapInArrow(cut, out)
+    return whole.join(repeated, ["doc_id", "digest"], "left").mapInArrow(cut, out)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
