@@ -8,7 +8,7 @@ hot stations off (see :mod:`tessera.operators.joins`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import DEFAULT_HOT_ROWS, skew_split_join
@@ -52,3 +52,21 @@ def location_yearly_average(located: DataFrame) -> DataFrame:
     return located.groupBy(F.year("reading_date").alias("year"), "lat", "lon").agg(
         F.avg("temp_c").alias("temp_c")
     )
+
+
+def judge_daily(daily: DataFrame, limit: float = 3.5, least: int = 10) -> DataFrame:
+    """Daily readings with the station's ``usual`` value for the month, a ``score`` and whether they are ``suspect``.
+
+    ``usual`` is the median of the station's readings in that calendar month
+    over all years, and the score is the distance from it in robust standard
+    deviations.  Months with fewer than ``least`` readings or without any
+    spread are not judged: their score is null and nothing in them is suspect.
+    A station has one reading a day, so a group is bounded by the years covered.
+    """
+    month = Window.partitionBy("station_key", F.month("reading_date"))
+    usual = daily.withColumns({"usual": F.median("temp_c").over(month), "_n": F.count("*").over(month)})
+    spread = usual.withColumn("_spread", F.median(F.abs(F.col("temp_c") - F.col("usual"))).over(month))
+    # 0.6745 is the median distance from the middle of a standard normal distribution.
+    score = F.when((F.col("_n") >= least) & (F.col("_spread") > 0), 0.6745 * (F.col("temp_c") - F.col("usual")) / F.col("_spread"))
+    judged = spread.withColumn("score", score).drop("_n", "_spread")
+    return judged.withColumn("suspect", F.coalesce(F.abs("score") > limit, F.lit(False)))

@@ -102,6 +102,30 @@ def idw(
     )
 
 
+def left_out_estimates(obs: DataFrame, powers: Sequence[int]) -> DataFrame:
+    """``(year, lat, lon, temp_c, power, estimate)``: every observation estimated from all others of its year.
+
+    Follows the rules of :func:`idw` for each distance power, with one pass
+    over the pairs.  An observation that is alone in its year gets no row.
+    """
+    spark = obs.sparkSession
+    obs = obs.select("year", "lat", "lon", "temp_c").checkpoint(eager=True)
+    keys = ["year", "t_lat", "t_lon", "observed"]
+    targets = obs.select("year", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.col("temp_c").alias("observed"))
+    # The stored observations may lie in few files, but each is compared with a whole year.
+    pairs = pair_distances(targets.repartition(4 * spark.sparkContext.defaultParallelism), obs)
+    pairs = pairs.where((F.col("o_lat") != F.col("t_lat")) | (F.col("o_lon") != F.col("t_lon")))
+    weights = {p: F.when(F.col("distance_m") > 0, 1 / F.pow("distance_m", F.lit(float(p)))) for p in dict.fromkeys(powers)}
+    sums = pairs.groupBy(*keys).agg(*(F.sum(x).alias(f"{name}_{p}") for p, w in weights.items() for name, x in (("num", w * F.col("o_temp")), ("den", w))))
+    radians = [F.radians("lat").alias("_plat"), F.radians("lon").alias("_plon")]
+    same_spot = targets.withColumns({"_plat": F.radians("t_lat"), "_plon": F.radians("t_lon")}).join(obs.select("*", *radians), ["year", "_plat", "_plon"])
+    same_spot = same_spot.where((F.col("lat") != F.col("t_lat")) | (F.col("lon") != F.col("t_lon")))
+    hits = same_spot.groupBy(*keys).agg(F.min(F.struct("lat", "lon", "temp_c")).alias("_hit"))
+    by_power = F.array(*(F.struct(F.lit(p).alias("power"), F.coalesce("_hit.temp_c", F.col(f"num_{p}") / F.col(f"den_{p}")).alias("estimate")) for p in weights))
+    estimates = sums.join(hits, keys, "left").select(*keys, F.inline(by_power))
+    return estimates.select("year", F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"), F.col("observed").alias("temp_c"), "power", "estimate")
+
+
 def grid_cells(spark, partitions: int | None = None) -> DataFrame:
     """The 64,800 whole-degree cells: lat 90 down to -89, lon -180 to 179."""
     n = partitions or spark.sparkContext.defaultParallelism

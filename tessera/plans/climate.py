@@ -155,6 +155,20 @@ SELECT g.year, sum(g.temp_c * cos(radians(g.lat))) / sum(cos(radians(g.lat))) AS
   sum((g.temp_c - n.n) * cos(radians(g.lat))) / sum(cos(radians(g.lat))) AS deviation
 FROM grid g LEFT JOIN normals n USING (lat, lon) GROUP BY g.year"""
 
+SUSPECT_READINGS_SQL = f"""WITH {CLIMATE_CTES_SQL}, daily AS ({LATEST_DAILY_READINGS_SQL}),
+groups AS (SELECT *, median(temp_c) OVER m AS usual, count(*) OVER m AS n FROM daily WINDOW m AS (PARTITION BY station_key, month(reading_date))),
+spreads AS (SELECT *, median(abs(temp_c - usual)) OVER (PARTITION BY station_key, month(reading_date)) AS spread FROM groups)
+SELECT station_key, reading_date, temp_c, usual, 0.6745 * (temp_c - usual) / spread AS score
+FROM spreads WHERE n >= 10 AND spread > 0 AND abs(0.6745 * (temp_c - usual) / spread) > 3.5"""
+
+INTERPOLATION_ERROR_SQL = f"""WITH {CLIMATE_CTES_SQL},
+t AS (SELECT year, lat AS t_lat, lon AS t_lon, temp_c AS observed FROM averages),
+pairs AS (SELECT t.*, a.temp_c, {_DIST_SQL} AS d FROM t JOIN averages a ON a.year = t.year AND (a.lat <> t.t_lat OR a.lon <> t.t_lon)),
+estimates AS (SELECT year, p AS power, t_lat, t_lon, observed, {_IDW_SQL.replace("pow(d, 3)", "pow(d, p)")} AS estimate
+              FROM pairs CROSS JOIN (VALUES (2), (3), (4)) powers(p) GROUP BY ALL)
+SELECT year, power, count(*)::BIGINT AS n_locations, avg(abs(estimate - observed)) AS mean_abs_error,
+       sqrt(avg((estimate - observed) ** 2)) AS rmse FROM estimates GROUP BY year, power"""
+
 STATION_COVERAGE_SQL = f"""WITH {CLIMATE_CTES_SQL},
 listed AS (SELECT DISTINCT concat(coalesce(stn, ''), CASE WHEN wban IS NOT NULL THEN '~' || wban ELSE '' END) AS station_key FROM stations),
 keys AS (SELECT station_key FROM listed UNION SELECT station_key FROM rd),
@@ -218,6 +232,30 @@ def upsert_daily(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     return climate.latest_daily(appended_rows(spark, f"{root}/daily", DAILY))
 
 
+def suspect_readings(
+    spark: SparkSession, tables_dir: str, limit: float = 3.5, least: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Set apart daily readings that lie far from their station's usual value for the month.
+
+    Writes all daily readings in two folders, ``suspect=true`` and
+    ``suspect=false``, and returns the suspect ones.
+    """
+    daily = climate.latest_daily(readings(spark, tables_dir).valid)
+    out = output_dir(spark, "suspect_readings", out_dir)
+    climate.judge_daily(daily, limit, least).write.partitionBy("suspect").parquet(f"{out}/readings")
+    judged = spark.read.schema(f"{DAILY}, usual double, score double, suspect boolean").parquet(f"{out}/readings")
+    return judged.where("suspect").select("station_key", "reading_date", "temp_c", "usual", "score")
+
+
+def interpolation_error(spark: SparkSession, tables_dir: str, powers: Sequence[int] = (2, 3, 4)) -> DataFrame:
+    """How far estimates are off, per year and distance power, when each location is estimated from all others."""
+    estimates = spatial.left_out_estimates(averages(spark, tables_dir), powers)
+    error = F.col("estimate") - F.col("temp_c")
+    return estimates.groupBy("year", "power").agg(
+        F.count("*").alias("n_locations"), F.avg(F.abs(error)).alias("mean_abs_error"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 def locate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.locate(readings(spark, tables_dir).valid, stations(spark, tables_dir))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import coding, text
+from tessera.operators import coding, search, text
 from tessera.session import output_dir, read_table, write_table
 from tessera.sources.articles import parse_articles
 from tessera.sources.checked import Checked
@@ -27,6 +27,20 @@ valid AS (
 
 _LANG_VALUES = ", ".join(f"('{t}', {i})" for i, t in enumerate(text.LANGUAGES))
 
+DEFAULT_SEARCHES = ("Java Scala", "C# C++ Objective-C", "the history of Python")
+
+# Without the positions: equal scores may be ordered either way.
+SEARCH_ARTICLES_SQL = f"""WITH {VALID_ARTICLES_SQL},
+tokens AS (SELECT line_no, list_filter(string_split(text, ' '), lambda x: x <> '') AS toks FROM valid),
+totals AS (SELECT count(*) AS n_all, avg(len(toks)) AS mean_len FROM tokens),
+postings AS (SELECT line_no, len(toks) AS len, unnest(toks) AS tok FROM tokens),
+counted AS (SELECT tok, line_no, len, count(*) AS f FROM postings GROUP BY ALL),
+held AS (SELECT tok, count(*) AS n FROM counted GROUP BY tok),
+asked AS (SELECT q AS query, unnest(list_distinct(string_split(q, ' '))) AS tok
+          FROM (VALUES {", ".join(f"('{q}')" for q in DEFAULT_SEARCHES)}) t(q))
+SELECT query, line_no, sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len / mean_len)) AS score
+FROM asked JOIN counted USING (tok) JOIN held USING (tok) CROSS JOIN totals GROUP BY query, line_no"""
+
 READ_ARTICLES_SQL = f"WITH {VALID_ARTICLES_SQL} SELECT line_no, title, text FROM valid"
 
 MENTION_FILTER_SQL = f"""WITH {VALID_ARTICLES_SQL}
@@ -188,3 +202,18 @@ def compress_articles(spark: SparkSession, tables_dir: str, out_dir: str | None
     packed = write_table(coding.encode_texts(valid, code), f"{out}/packed")
     total = packed.agg(F.coalesce(F.sum("n_bits"), F.lit(0))).first()[0]
     return coding.decode_texts(packed, code).withColumn("total_bits", F.lit(total).cast("bigint"))
+
+
+def search_articles(
+    spark: SparkSession, tables_dir: str, queries: Sequence[str] = DEFAULT_SEARCHES, out_dir: str | None = None
+) -> DataFrame:
+    """Index every token of the articles, and answer ``queries`` from the stored index, best matches first.
+
+    Returns ``query``, ``line_no``, ``score`` and ``position`` for each article
+    that holds at least one token of the query.
+    """
+    valid = articles(spark, tables_dir).valid
+    out = output_dir(spark, "search_articles", out_dir)
+    index = write_table(search.token_index(valid), f"{out}/index")
+    totals = write_table(search.index_totals(valid), f"{out}/totals")
+    return search.search(index, totals, queries)

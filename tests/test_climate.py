@@ -50,9 +50,9 @@ def test_latest_daily_merge_is_idempotent(spark):
                                 ("k", dt.date(2015, 1, 1), 5.0, dt.datetime(2015, 1, 3))],
                                "station_key string, reading_date date, temp_c double, received_at timestamp")
     b2 = spark.createDataFrame([("k", dt.date(2015, 1, 1), 9.0, dt.datetime(2015, 1, 2, 12))], b1.schema)
-    once = climate.merge_daily(climate.merge_daily(None, b1), b2).collect()
+    once = climate.latest_daily(climate.latest_daily(b1).unionByName(climate.latest_daily(b2))).collect()
     assert [(r.temp_c) for r in once] == [5.0]
-    twice = climate.merge_daily(climate.merge_daily(None, b2), b1.unionByName(b2)).collect()
+    twice = climate.latest_daily(climate.latest_daily(b2).unionByName(climate.latest_daily(b1.unionByName(b2)))).collect()
     assert [tuple(r) for r in twice] == [tuple(r) for r in once]
 
 
