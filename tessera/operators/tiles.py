@@ -11,16 +11,18 @@ code and emits finished tiles, and no pixel row is ever shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.colors import Stop, pack_rgba, rgb
 from tessera.functions.geo import tile_lat, tile_lon
 from tessera.operators.spatial import bilinear, idw
+from tessera.sources.image_files import png, write_file
 
 TILE_SIZE = 256
 ZOOMS = (0, 1, 2, 3)
@@ -244,6 +246,44 @@ def pyramid_direct(
 LAYERS = [("temperatures", 1975, 2015), ("deviations", 1975, 2015)]
 
 
+def tile_file() -> Column:
+    """The ``path`` under which viewers request a tile."""
+    return F.format_string("target/%s/%d/%d/%d/%d.png", "layer", "year", "zoom", "tile_x", "tile_y").alias("path")
+
+
+def write_tile_files(tiles: DataFrame, root: str) -> DataFrame:
+    """Write every tile as a PNG file below ``root`` when evaluated: ``path`` and the tile's keys.
+
+    A tile's file has the same name and content each time, so a task that runs
+    again, or a second publication, leaves no file twice.
+    """
+    keys = ["path", "layer", "year", "zoom", "tile_x", "tile_y"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, pixels in zip(batch["path"], batch["pixels"]):
+                # Packed with red in the highest byte, which is the order of the bytes in the file.
+                rgba = pixels.values.to_numpy().astype(">i4").tobytes()
+                write_file(f"{root}/{path.as_py()}", png(TILE_SIZE, TILE_SIZE, rgba))
+            yield batch.select(keys)
+
+    return tiles.select(tile_file(), *keys[1:], "pixels").mapInArrow(write, "path string, layer string, year int, zoom int, tile_x int, tile_y int")
+
+
+def tile_file_means(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``mean_r``, ``mean_g``, ``mean_b``, ``mean_a`` of each tile file below ``root``, from the files."""
+
+    def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 4).mean(axis=0) for data in batch["data"]]
+            blue, green, red, alpha = np.array(found).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays([batch["path"], *map(pa.array, (red, green, blue, alpha))], ["path", "mean_r", "mean_g", "mean_b", "mean_a"])
+
+    images = spark.read.format("image").option("recursiveFileLookup", "true").load(f"{root}/target")
+    path = F.regexp_extract("image.origin", r"target/[^/]+/\d+/\d+/\d+/\d+\.png$", 0)
+    return images.select(path.alias("path"), "image.data").where("path <> ''").mapInArrow(means, "path string, mean_r double, mean_g double, mean_b double, mean_a double")
+
+
 def tile_manifest(requests: DataFrame, layers: Sequence[tuple[str, int, int]] = tuple(LAYERS)) -> tuple[DataFrame, DataFrame]:
     """Resolve tile requests; returns ``(manifest, quarantine)``.
 
@@ -266,7 +306,7 @@ def tile_manifest(requests: DataFrame, layers: Sequence[tuple[str, int, int]] =
     good = staged.where("_ok").withColumn("year", year.cast("int"))
     manifest = good.select(
         "request_id", "layer", "year", "zoom", "tile_x", "tile_y",
-        F.format_string("target/%s/%d/%d/%d/%d.png", "layer", "year", "zoom", "tile_x", "tile_y").alias("path"),
+        tile_file(),
         F.concat(F.upper(F.substring("layer", 1, 1)), F.expr("substring(layer, 2)"),
                  F.format_string(" (%d)", "year")).alias("caption"),
     )

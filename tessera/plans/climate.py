@@ -424,6 +424,21 @@ def refresh_tile_pyramid(spark: SparkSession, tables_dir: str, root: str, since:
     return spark.read.schema(TILES).parquet(path).where(F.col("as_of") == as_of).select(*TILE_KEYS)
 
 
+def publish_map_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None, pyramid_dir: str | None = None) -> DataFrame:
+    """Write every tile of both layers as a PNG file at the path that its viewers request, below ``out_dir``.
+
+    Takes the tiles stored under ``pyramid_dir``, or renders them.  Returns one
+    row per file, with the mean of each channel as read back from the file.
+    """
+    out = output_dir(spark, "publish_map_tiles", out_dir)
+    rendered = stored_tiles(spark, pyramid_dir) if pyramid_dir else tiles.pyramid(layered_grids(averages(spark, tables_dir)), STOPS)
+    published = write_table(tiles.write_tile_files(rendered, out), new_output_dir(spark, "published_tiles"))
+    if published.isEmpty():
+        return published.select("*", *[F.lit(None).cast("double").alias(f"mean_{c}") for c in "rgba"])
+    # A row of keys per tile: bounded by the years and zooms of the map.
+    return tiles.tile_file_means(spark, out).join(F.broadcast(published), "path").select(*published.columns, "mean_r", "mean_g", "mean_b", "mean_a")
+
+
 def expected_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``layer, year, zoom, tile_x, tile_y`` of the tiles that :func:`tile_pyramid` renders, without rendering them."""
     years = sorted(row["year"] for row in averages(spark, tables_dir).select("year").distinct().collect())

@@ -1,11 +1,15 @@
-"""Image files, unpacked into one row per pixel."""
+"""Image files: unpacked into one row per pixel, and written."""
 
 from __future__ import annotations
 
+import re
+import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +49,19 @@ def read_image_files(spark: SparkSession, path: str) -> Checked:
     found = F.col("height") > 0
     pixels = named.where(found).select("image_id", "width", "nChannels", "data").mapInArrow(_unpack, PIXELS)
     return Checked(pixels, named.where(~found).select(F.col("origin").alias("path"), F.lit("not an image").alias("reason")))
+
+
+def png(width: int, height: int, rgba: bytes) -> bytes:
+    """A PNG file with all four channels, from the bytes of its pixels row by row."""
+    chunk = lambda kind, data: struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+    rows = b"".join(b"\0" + rgba[4 * width * y : 4 * width * (y + 1)] for y in range(height))
+    header = struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
+
+
+def write_file(path: str, content: bytes) -> None:
+    """Write ``content`` at ``path``, a local path or a URI as Spark gives it, with the folders above it."""
+    store, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path) if "file:" in path else path)
+    store.create_dir(path.rpartition("/")[0])
+    with store.open_output_stream(path) as file:
+        file.write(content)
