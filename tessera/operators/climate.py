@@ -63,10 +63,10 @@ def judge_daily(daily: DataFrame, limit: float = 3.5, least: int = 10) -> DataFr
     spread are not judged: their score is null and nothing in them is suspect.
     A station has one reading a day, so a group is bounded by the years covered.
     """
-    month = Window.partitionBy("station_key", F.month("reading_date"))
-    usual = daily.withColumns({"usual": F.median("temp_c").over(month), "_n": F.count("*").over(month)})
+    month = Window.partitionBy("station_key", "_month")  # a column, so that both medians use one shuffle
+    usual = daily.withColumn("_month", F.month("reading_date")).withColumns({"usual": F.median("temp_c").over(month), "_n": F.count("*").over(month)})
     spread = usual.withColumn("_spread", F.median(F.abs(F.col("temp_c") - F.col("usual"))).over(month))
     # 0.6745 is the median distance from the middle of a standard normal distribution.
     score = F.when((F.col("_n") >= least) & (F.col("_spread") > 0), 0.6745 * (F.col("temp_c") - F.col("usual")) / F.col("_spread"))
-    judged = spread.withColumn("score", score).drop("_n", "_spread")
+    judged = spread.withColumn("score", score).drop("_month", "_n", "_spread")
     return judged.withColumn("suspect", F.coalesce(F.abs("score") > limit, F.lit(False)))
