@@ -1,10 +1,11 @@
 """URL filtering by pattern rules that are looked up through their rarest word.
 
 A rule is the start of ``host/path``: ``example.org/es/`` fits that host, its
-subdomains and every path that starts so; ``*`` stands for any text.  Each rule
-is filed under the rarest of the words that any fitting URL must hold.  A URL
-fetches the rules filed under its own words, and only these run as regular
-expressions, so the cost does not grow with the length of the rule list.
+subdomains and every path that starts so; ``*`` stands for any text.  A general
+rule is a whole word of the host, on any site.  Each rule is filed under the
+rarest of the words that any fitting URL must hold.  A URL fetches the rules
+filed under its own words, and only these run as regular expressions, so the
+cost does not grow with the length of the rule list.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rules that hold for any site: words of spam hosts.
+#: Rules that hold for any site: whole words of spam hosts.
 GENERAL_RULES = (
-    ("*casino", "block"),
-    ("*pills.", "block"),
-    ("*porn", "block"),
-    ("*spam", "block"),
-    ("*torrent", "block"),
-    ("*viagra", "block"),
+    ("casino", "block"),
+    ("pills", "block"),
+    ("porn", "block"),
+    ("spam", "block"),
+    ("torrent", "block"),
+    ("viagra", "block"),
 )
 
 
@@ -54,18 +55,20 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
     URL fetches.
     """
     closed = F.regexp_replace("rule", r"[A-Za-z0-9]*\*+[A-Za-z0-9]*|[A-Za-z0-9]+$", "*")
+    closed = F.when(F.col("is_site"), closed).otherwise(F.col("rule"))
     split = rules.select("rule", "verdict", "is_site", F.explode_outer(_words(closed)).alias("word"))
     counts = (
         urls.select(F.explode("words").alias("word"))
         .join(F.broadcast(split.select("word").distinct()), "word")
         .groupBy("word").agg(F.count("*").alias("n"))
     )
-    regex = F.concat(F.lit(r"(?s)^([^/]*\.)?\Q"), F.replace("rule", F.lit("*"), F.lit(r"\E.*\Q")), F.lit(r"\E"))
+    site_regex = F.concat(F.lit(r"(?s)^([^/]*\.)?\Q"), F.replace("rule", F.lit("*"), F.lit(r"\E.*\Q")), F.lit(r"\E"))
+    word_regex = F.concat(F.lit(r"(?s)^([^/]*[^/a-z0-9])?\Q"), "rule", F.lit(r"\E(?![a-z0-9])"))
     return (
         split.join(counts, "word", "left")
         .groupBy("rule", "verdict", "is_site")
         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("word", F.lit("")).alias("word")))["word"].alias("word"))
-        .withColumn("regex", regex)
+        .withColumn("regex", F.when(F.col("is_site"), site_regex).otherwise(word_regex))
     )
 
 
