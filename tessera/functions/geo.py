@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +36,30 @@ def haversine_from_parts(dlat: Column, dlon: Column, cos1: Column, cos2: Column)
     return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def pairwise_haversine_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """:func:`haversine_m` from each of the first places (rows) to each of the second ones.
+
+    Sines of differences come from the sines of each place, which loses the
+    distance of places that all but coincide; these few are computed again.
+    """
+    p1, l1, p2, l2 = (np.radians(x) for x in (lat1[:, None], lon1[:, None], lat2, lon2))
+
+    def half_sine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.sin(y / 2) * np.cos(x / 2) - np.cos(y / 2) * np.sin(x / 2)
+
+    a = half_sine(l1, l2)
+    a *= a
+    a *= np.cos(p1) * np.cos(p2)
+    half_lat = half_sine(p1, p2)
+    half_lat *= half_lat
+    a += half_lat
+    i, j = np.nonzero(a < 1e-12)
+    p1, l1, p2, l2 = p1[i, 0], l1[i, 0], p2[j], l2[j]
+    a[i, j] = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
+    np.minimum(a, 1.0, out=a)
+    return 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+
+
 def tile_lon(zoom: Column, x: Column) -> Column:
     """Longitude of fractional tile column ``x`` at ``zoom`` (web Mercator)."""
     return F.lit(360.0) * x / F.pow(F.lit(2.0), zoom) - F.lit(180.0)

@@ -6,21 +6,30 @@ observations of a year (bounded by the station registry) are broadcast, each
 task streams its targets against them, and the weighted sums are aggregated
 per target inside the task.  Only one row per target leaves the task.
 Radians and cosines are computed once per observation and per target.
+
+Where the same targets are estimated for many years, as on the world grid, a
+pair of places has one distance however many years it counts in.  There each
+distance is computed once, and the sums of all years are a matrix product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geo import haversine_from_parts
+from tessera.functions.geo import haversine_from_parts, pairwise_haversine_m
 from tessera.operators.climate import BROADCAST_ROWS, fits_broadcast
 
 POWER = 3
 GRID_CELLS = 180 * 360  # lat -89..90, lon -180..179
+#: Observations that a task holds at once, and distances that it computes at once.
+BLOCK_ROWS = 1 << 17
+BLOCK_PAIRS = 1 << 18
 
 
 def _prepared(obs: DataFrame) -> DataFrame:
@@ -58,12 +67,14 @@ def exact_hits(targets: DataFrame, obs: DataFrame, keys: Sequence[str]) -> DataF
 
     A distance is exactly 0 when both coordinates are equal in radians, which
     neighbouring degrees can be, so the hits are an equi-join on these.
+    Targets without a ``year`` are looked up in every year.
     """
+    year = ["year"] if "year" in targets.columns else []
     o = obs.select("year", F.radians("lat").alias("_plat"), F.radians("lon").alias("_plon"),
                    F.struct(F.col("lat"), F.col("lon"), F.col("temp_c")).alias("_obs"))
     return (
         targets.withColumns({"_plat": F.radians("t_lat"), "_plon": F.radians("t_lon")})
-        .join(o, ["year", "_plat", "_plon"])
+        .join(o, [*year, "_plat", "_plon"])
         .groupBy(*keys)
         .agg(F.min("_obs").alias("_hit"))
     )
@@ -102,28 +113,82 @@ def idw(
     )
 
 
+def _in_blocks(df: DataFrame, blocks: int, name: str) -> DataFrame:
+    """The rows of ``df`` as arrays ``name``, dealt out by their place; all rows of a place share an array."""
+    block = F.pmod(F.xxhash64(*[c for c in df.columns if c.endswith(("lat", "lon"))]), F.lit(blocks))
+    return df.groupBy(block.alias("_block")).agg(F.collect_list(F.struct(*df.columns)).alias(name)).select(name)
+
+
+def sums_by_year(targets: DataFrame, obs: DataFrame, powers: Sequence[float] = (POWER,), leave_out: bool = False) -> DataFrame:
+    """``(year, t_lat, t_lon)`` for every target and year, with ``num_0``, ``den_0``, ``num_1`` ... by distance power.
+
+    These are ``sum(v / d^p)`` and ``sum(1 / d^p)`` over the observations of the
+    year at a distance above 0; ``leave_out`` skips those at the target's own
+    coordinates.  ``targets`` has distinct ``t_lat, t_lon``; ``obs`` is a stored
+    table.
+    """
+    spark = targets.sparkSession
+    sums = [f"{name}_{k}" for k in range(len(powers)) for name in ("num", "den")]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for here, seen in zip(batch["targets"], batch["seen"]):
+                t_lat, t_lon = (c.to_numpy() for c in here.values.flatten())
+                year, lat, lon, temp = (c.to_numpy(zero_copy_only=False) for c in seen.values.flatten())
+                places, place = np.unique(lat + 1j * lon, return_inverse=True)
+                years, at = np.unique(year, return_inverse=True)
+                lat, lon = places.real, places.imag
+                # By place: the year's temperatures, then how many there are.
+                values = np.zeros((len(places), 2 * len(years)))
+                np.add.at(values, (place, at), temp)
+                np.add.at(values, (place, at + len(years)), 1)
+                found = np.empty((len(powers), len(t_lat), 2, len(years)))
+                step = max(1, BLOCK_PAIRS // len(places))
+                for k in range(0, len(t_lat), step):
+                    a, b = t_lat[k : k + step], t_lon[k : k + step]
+                    distance = pairwise_haversine_m(a, b, lat, lon)
+                    distance[distance == 0] = np.inf
+                    if leave_out:
+                        distance[(a[:, None] == lat) & (b[:, None] == lon)] = np.inf
+                    for n, power in enumerate(powers):
+                        found[n, k : k + step] = (distance ** -float(power) @ values).reshape(-1, 2, len(years))
+                columns = [np.tile(years, len(t_lat)), np.repeat(t_lat, len(years)), np.repeat(t_lon, len(years))]
+                columns += [found[n, :, part].ravel() for n in range(len(powers)) for part in (0, 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["year", "t_lat", "t_lon", *sums])
+
+    n_obs = obs.count()
+    seen = _in_blocks(obs.select("year", "lat", "lon", "temp_c"), -(-n_obs // BLOCK_ROWS) or 1, "seen")
+    # Each block of targets is a task of its own, as it is compared with all observations.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    blocks = _in_blocks(targets.select("t_lat", "t_lon"), tasks, "targets").repartition(tasks)
+    pairs = blocks.crossJoin(F.broadcast(seen) if n_obs <= BROADCAST_ROWS else seen)
+    schema = "year int, t_lat double, t_lon double, " + ", ".join(f"{name} double" for name in sums)
+    return pairs.mapInArrow(partial_sums, schema).groupBy("year", "t_lat", "t_lon").agg(*[F.sum(name).alias(name) for name in sums])
+
+
 def left_out_estimates(obs: DataFrame, powers: Sequence[int]) -> DataFrame:
     """``(year, lat, lon, temp_c, power, estimate)``: every observation estimated from all others of its year.
 
     Follows the rules of :func:`idw` for each distance power, with one pass
     over the pairs.  An observation that is alone in its year gets no row.
     """
-    spark = obs.sparkSession
     obs = obs.select("year", "lat", "lon", "temp_c").checkpoint(eager=True)
+    powers = list(dict.fromkeys(powers))
     keys = ["year", "t_lat", "t_lon", "observed"]
-    targets = obs.select("year", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.col("temp_c").alias("observed"))
-    # The stored observations may lie in few files, but each is compared with a whole year.
-    pairs = pair_distances(targets.repartition(4 * spark.sparkContext.defaultParallelism), obs)
-    pairs = pairs.where((F.col("o_lat") != F.col("t_lat")) | (F.col("o_lon") != F.col("t_lon")))
-    weights = {p: F.when(F.col("distance_m") > 0, 1 / F.pow("distance_m", F.lit(float(p)))) for p in dict.fromkeys(powers)}
-    sums = pairs.groupBy(*keys).agg(*(F.sum(x).alias(f"{name}_{p}") for p, w in weights.items() for name, x in (("num", w * F.col("o_temp")), ("den", w))))
+    targets = obs.select("year", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.col("temp_c").alias("observed")).distinct()
+    sums = sums_by_year(targets.select("t_lat", "t_lon").distinct(), obs, powers, leave_out=True)
     radians = [F.radians("lat").alias("_plat"), F.radians("lon").alias("_plon")]
     same_spot = targets.withColumns({"_plat": F.radians("t_lat"), "_plon": F.radians("t_lon")}).join(obs.select("*", *radians), ["year", "_plat", "_plon"])
     same_spot = same_spot.where((F.col("lat") != F.col("t_lat")) | (F.col("lon") != F.col("t_lon")))
     hits = same_spot.groupBy(*keys).agg(F.min(F.struct("lat", "lon", "temp_c")).alias("_hit"))
-    by_power = F.array(*(F.struct(F.lit(p).alias("power"), F.coalesce("_hit.temp_c", F.col(f"num_{p}") / F.col(f"den_{p}")).alias("estimate")) for p in weights))
-    estimates = sums.join(hits, keys, "left").select(*keys, F.inline(by_power))
-    return estimates.select("year", F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"), F.col("observed").alias("temp_c"), "power", "estimate")
+    by_power = F.array(*(
+        F.struct(F.lit(p).alias("power"), F.coalesce("_hit.temp_c", F.try_divide(f"num_{k}", f"den_{k}")).alias("estimate"))
+        for k, p in enumerate(powers)
+    ))
+    estimates = targets.join(sums, ["year", "t_lat", "t_lon"]).join(hits, keys, "left").select(*keys, F.inline(by_power))
+    return estimates.where("estimate IS NOT NULL").select(
+        "year", F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"), F.col("observed").alias("temp_c"), "power", "estimate"
+    )
 
 
 def grid_cells(spark, partitions: int | None = None) -> DataFrame:
@@ -139,20 +204,15 @@ def grid_cells(spark, partitions: int | None = None) -> DataFrame:
 def yearly_grid(averages: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """``(year, lat, lon, temp_c)`` on every whole-degree cell for each year
     with observations (or the given years that have some)."""
-    spark = averages.sparkSession
-    averages = averages.checkpoint(eager=True)
-    if years is None:
-        years = sorted(r[0] for r in averages.select("year").distinct().collect())
-    obs = averages.where(F.col("year").isin(list(years)))
-    if not years:
-        return spark.createDataFrame([], "year int, lat int, lon int, temp_c double")
-    parts = max(spark.sparkContext.defaultParallelism, len(years) * 4)
-    cells = grid_cells(spark, parts)
-    targets = cells.select(
-        F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year"),
-        "lat", "lon", F.col("lat").cast("double").alias("t_lat"), F.col("lon").cast("double").alias("t_lon"),
+    obs = averages.where(F.col("year").isin(list(years))) if years is not None else averages
+    obs = obs.checkpoint(eager=True)
+    cells = grid_cells(averages.sparkSession).select(F.col("lat").cast("double").alias("t_lat"), F.col("lon").cast("double").alias("t_lon"))
+    keys = ["year", "t_lat", "t_lon"]
+    estimates = sums_by_year(cells, obs).join(exact_hits(cells, obs, keys), keys, "left")
+    return estimates.select(
+        "year", F.col("t_lat").cast("int").alias("lat"), F.col("t_lon").cast("int").alias("lon"),
+        F.coalesce("_hit.temp_c", F.try_divide("num_0", "den_0")).alias("temp_c"),
     )
-    return idw(targets, obs, ["year", "lat", "lon"]).select("year", "lat", "lon", "temp_c")
 
 
 def grid_normals(grids: DataFrame, first: int, last: int) -> DataFrame:

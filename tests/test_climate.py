@@ -213,3 +213,22 @@ def test_daily_upsert_rerun_unchanged(spark, sf_small):
     again = sorted(map(tuple, plans.latest_daily_readings(spark, sf_small, table_dir=table).collect()))
     assert first == again
     assert spark.read.parquet(f"{table}/head").count() == 2  # one entry per commit, none removed
+
+
+def test_sums_of_all_years_over_blocks(spark, monkeypatch):
+    """Blocks of observations add up, and a place next to a target still counts."""
+    monkeypatch.setattr(spatial, "BLOCK_ROWS", 7)
+    places = [(45.0, 90.00000000000001), (-30.5, 170.0), (89.0, -179.0), (12.25, 3.0), (-30.0, -170.0), (45.0, 91.0)]
+    rows = [(year, lat, lon, year % 100 + lat / 7) for year in (1999, 2000, 2004) for lat, lon in places[year % 3 :]]
+    obs = spark.createDataFrame(rows, "year int, lat double, lon double, temp_c double").checkpoint()
+    targets = [(45.0, 90.0), (-30.5, 170.0), (0.0, 180.0)]
+    cells = spark.createDataFrame(targets, "t_lat double, t_lon double")
+    got = {(r.year, r.t_lat): r for r in spatial.sums_by_year(cells, obs, [3, 2]).collect()}
+    assert len(got) == 9
+    by_year = cells.crossJoin(obs.select("year").distinct())
+    pairs = spatial.pair_distances(by_year, obs).where("distance_m > 0").collect()
+    for (year, lat), row in got.items():
+        near = [p for p in pairs if (p.year, p.t_lat) == (year, lat)]
+        for k, power in enumerate([3, 2]):
+            assert row[f"num_{k}"] == pytest.approx(sum(p.o_temp / p.distance_m**power for p in near), rel=1e-9)
+            assert row[f"den_{k}"] == pytest.approx(sum(1 / p.distance_m**power for p in near), rel=1e-9)
