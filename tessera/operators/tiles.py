@@ -121,27 +121,17 @@ def _np_colour(v: np.ndarray, stops: Sequence[Stop]) -> list[np.ndarray]:
     """The colour scale of :func:`tessera.functions.colors.channel_scale`, in
     the same order of floating-point operations."""
     ordered = sorted(stops, key=lambda s: s[0])
-    out = []
-    for ch in range(3):
-        res = np.full(v.shape, np.nan)
-        lo, hi = ordered[0], ordered[-1]
-        done = np.isnan(v) | (v <= lo[0])
-        res[done] = lo[1][ch]
-        todo = ~done & (v >= hi[0])
-        res[todo] = hi[1][ch]
-        done |= todo
-        for (v0, c0), (v1, c1) in zip(ordered, ordered[1:]):
-            sel = ~done & (v < v1)
-            a, b = float(c0[ch]), float(c1[ch])
-            res[sel] = np.floor(a + (b - a) * (v[sel] - float(v0)) / float(v1 - v0) + 0.5)
-            done |= sel
-        out.append(res.astype(np.int64))
-    return out
+    values = np.array([value for value, _ in ordered], float)
+    colours = np.array([colour for _, colour in ordered], float)
+    v = np.clip(np.where(np.isnan(v), values[0], v), values[0], values[-1])
+    k = np.searchsorted(values[1:-1], v, "right")
+    above, width = v - values[k], np.diff(values)[k]
+    steps = np.diff(colours, axis=0)
+    return [np.floor(colours[k, ch] + steps[k, ch] * above / width + 0.5).astype(np.uint32) for ch in range(3)]
 
 
-def _np_pack(r, g, b, a) -> np.ndarray:
-    packed = (r << 24) + (g << 16) + (b << 8) + a
-    return np.where(packed >= 2**31, packed - 2**32, packed).astype(np.int32)
+def _np_pack(r: np.ndarray, g: np.ndarray, b: np.ndarray, a: int) -> np.ndarray:
+    return ((r << 24) + (g << 16) + (b << 8) + np.uint32(a)).view(np.int32)
 
 
 def _grid_array(lat: np.ndarray, lon: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -155,23 +145,20 @@ def render_grid_tiles(grid: np.ndarray, tiles: Sequence[tuple[int, int, int]], a
     """Packed RGBA pixels (row-major, ``px + 256 py``) of each tile, resampled
     bilinearly from ``grid`` with the same arithmetic as :func:`render_grid_tile`."""
 
-    def cell(lat, lon):
-        lon = np.where(lon >= 180, lon - 360, lon)
-        return grid[(90 - lat).astype(int), (lon + 180).astype(int)]
+    def cells(lats, lons):
+        lons = np.where(lons >= 180, lons - 360, lons)
+        return grid[(90 - lats).astype(int)][:, (lons + 180).astype(int)]
 
     out = []
     for t in tiles:
-        lats, lons = axes[t]
-        lat = np.repeat(lats, TILE_SIZE)  # index px + 256 py: py is the slow axis
-        lon = np.tile(lons, TILE_SIZE)
-        clat, flat = np.ceil(lat), np.floor(lat)
-        flon, clon = np.floor(lon), np.ceil(lon)
-        x, y = lon - flon, clat - lat
-        d00, d01 = cell(clat, flon), cell(flat, flon)
-        d10, d11 = cell(clat, clon), cell(flat, clon)
+        lats, lons = axes[t]  # py is the slow axis
+        clat, flat = np.ceil(lats), np.floor(lats)
+        flon, clon = np.floor(lons), np.ceil(lons)
+        x, y = lons - flon, (clat - lats)[:, None]
+        d00, d01 = cells(clat, flon), cells(flat, flon)
+        d10, d11 = cells(clat, clon), cells(flat, clon)
         v = d00 * (1 - x) * (1 - y) + d10 * x * (1 - y) + d01 * (1 - x) * y + d11 * x * y
-        r, g, b = _np_colour(v, stops)
-        out.append(_np_pack(r, g, b, np.full(v.shape, TILE_ALPHA, np.int64)))
+        out.append(_np_pack(*_np_colour(v.ravel(), stops), TILE_ALPHA))
     return out
 
 
