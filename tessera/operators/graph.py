@@ -3,24 +3,32 @@
 Each level joins the frontier with the edges, takes one row per state reached
 (combined map-side, so a hub that many states lead to costs one partial row per
 task), and only then drops the states seen before.  Levels are checkpointed in
-the shared folder, so a lost executor's work restarts from the last one, and
-the states seen are merged into one frame every few levels.
+the shared folder, so a lost executor's work restarts from the last one.
+
+The edges stay dealt out by their source, and the states seen by state, so a
+level moves only the states around its frontier.  Newly seen states are added
+to the stored ones every few levels.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Levels after which the states seen so far are stored as one frame.
+#: Levels after which the states seen since are stored with the others.
 MERGE_LEVELS = 8
 
 
-def _edges(moves: DataFrame, with_labels: bool) -> DataFrame:
-    cols = ["src", "dst", "move"] if with_labels else ["src", "dst"]
-    return moves.select(*cols).distinct().checkpoint(eager=True)
+def _dealt_out(df: DataFrame, key: str) -> DataFrame:
+    """``df`` stored on the executors by ``key``: joins on it leave these rows where they are."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = df.repartition(partitions, key).persist(StorageLevel.DISK_ONLY)
+    stored.count()  # only a frame that is stored already tells joins how it is dealt out
+    return stored
 
 
 def expand_frontier(moves: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
@@ -33,19 +41,29 @@ def expand_frontier(moves: DataFrame, frontier: DataFrame, visited: DataFrame) -
 
 def _search(moves: DataFrame, start: int, with_paths: bool) -> DataFrame:
     spark = moves.sparkSession
-    edges = _edges(moves, with_labels=with_paths)
+    edges = _dealt_out(moves.select("src", "dst", *(["move"] if with_paths else [])).distinct(), "src")
     first, schema = ((start, 0, []), "state bigint, hops int, path array<string>") if with_paths else ((start, 0), "state bigint, hops int")
-    frontier = seen = spark.createDataFrame([first], schema)
+    frontier = spark.createDataFrame([first], schema)
+    merged, recent, known = [], [frontier], None
     for hops in count(1):  # every level adds states, so the search ends
         step = edges.join(frontier.withColumnRenamed("state", "src"), "src").groupBy(F.col("dst").alias("state"))
         best = [F.min(F.concat("path", F.array("move"))).alias("path")] if with_paths else []
         reached = step.agg(F.lit(hops).alias("hops"), *best)
-        frontier = reached.join(seen.select("state"), "state", "left_anti").checkpoint(eager=True)
+        for seen in [reduce(DataFrame.unionByName, recent)] + ([known] if known else []):
+            reached = reached.join(seen.select("state"), "state", "left_anti")
+        frontier = reached.checkpoint(eager=True)
         if frontier.isEmpty():
-            return seen
-        seen = seen.unionByName(frontier)
+            break
+        recent.append(frontier)
         if hops % MERGE_LEVELS == 0:
-            seen = seen.checkpoint(eager=True)
+            merged.append(reduce(DataFrame.unionByName, recent).checkpoint(eager=True))
+            recent, older = [frontier.limit(0)], known
+            known = _dealt_out(reduce(DataFrame.unionByName, merged).select("state"), "state")
+            if older:
+                older.unpersist()
+    for stored in [edges] + ([known] if known else []):
+        stored.unpersist()
+    return reduce(DataFrame.unionByName, merged + recent)
 
 
 def reachable_states(moves: DataFrame, start: int) -> DataFrame:

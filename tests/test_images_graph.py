@@ -103,3 +103,12 @@ def test_search_on_table(spark, sf_small):
 def test_against_sql(spark, request, where, job, sql):
     tables = request.getfixturevalue(where)
     assert_same(job(spark, tables), sql, tables)
+
+
+def test_stored_edges_stay_in_place(spark, capsys):
+    """Joining the stored edges with a frontier moves the frontier only."""
+    from tessera.operators.graph import _dealt_out
+    edges = _dealt_out(spark.range(50).selectExpr("id AS src", "id + 1 AS dst"), "src")
+    edges.join(spark.range(9).withColumnRenamed("id", "src").hint("merge"), "src").explain()
+    edges.unpersist()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
