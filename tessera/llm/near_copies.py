@@ -15,14 +15,15 @@ licence.  So the texts of groups that still hold several classes are found by
 their rarest shingles, too: texts that are similar enough share one of the
 rarest fifth and one more.  Each text is compared with the next few that share
 one with it and have another class, in the orders of some sketches.  That is
-repeated with other orders and the classes found so far until no more links turn up.
-Shingles that few texts have are so compared in full, and large families of
-texts join into one class without all their pairs.
+repeated with other orders and the classes found so far until no more links turn up,
+which joins large families of texts into one class without all their pairs.
+Then all pairs that share a rare shingle and still have different classes are
+compared, so no link between these texts is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -244,6 +245,12 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     return write_table(placed.where(F.col("left") >= SIMILARITY * F.col("size") - 1e-6), new_output_dir(spark, "rare_shingles"))
 
 
+def _can_be_similar(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+    """Whether two texts of different labels have enough shingles from a shared one on."""
+    room = F.least(a("left"), b("left")) >= SIMILARITY / (1 + SIMILARITY) * (a("size") + b("size")) - 1e-6
+    return (a("label") != b("label")) & room
+
+
 def neighbours(placed: DataFrame, labels: DataFrame, again: int) -> DataFrame:
     """Pairs ``a``, ``b`` of texts that share a rare shingle and have different labels.
 
@@ -257,15 +264,29 @@ def neighbours(placed: DataFrame, labels: DataFrame, again: int) -> DataFrame:
     orders = [Window.partitionBy("token").orderBy(F.col("turns")[k], "id").rowsBetween(1, NEXT) for k in range(ORDERS)]
     others = F.flatten(F.array(*[F.collect_list(text).over(order) for order in orders]))
 
-    def can_be_similar(o: Column) -> Column:
-        room = F.least(F.col("left"), o["left"]) >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + o["size"]) - 1e-6
-        return (o["label"] != F.col("label")) & room
-
-    near = F.array_distinct(F.filter("others", can_be_similar)["id"])
+    near = F.array_distinct(F.filter("others", lambda o: _can_be_similar(F.col, lambda c: o[c]))["id"])
     pairs = placed.select("id", "label", "size", "left", others.alias("others")).select("id", F.explode(near).alias("other"))
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def pairs_apart(placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts that share a rare shingle, have different labels and can be similar.
+
+    One text of each pair lies outside the shingle's largest class, so the
+    texts of a large class are not paired with each other.
+    """
+    placed = placed.join(labels.select("id", "label").hint("merge"), "id")
+    sizes = placed.groupBy("token", "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("token").agg(F.max(F.struct("n", "label")).alias("of"), F.count("*").alias("classes"))
+    largest = largest.where("classes > 1").select("token", F.col("of.label").alias("largest"))
+    members = placed.join(largest.hint("merge"), "token")
+    x, y = members.where("label <> largest").alias("x"), members.alias("y")
+    once = (F.col("y.label") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
+    similar = _can_be_similar(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}"))
+    pairs = x.join(y.hint("merge"), (F.col("x.token") == F.col("y.token")) & once & similar)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the least id among its copies and near copies.
 
@@ -304,14 +325,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     apart = members.join(apart.hint("merge"), "key").select("id", "label", "size").distinct()
     apart = store(apart.join(texts.select(F.col("doc_id").alias("id"), "keys").hint("merge"), "id"), "apart")
     placed = rare_shingles(apart.join(forms.hint("merge"), "id"))
+    def compare(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        new = store(pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs")
+        return compared.union(new), similar(new)
+
     for again in count():
-        pairs = store(neighbours(placed, apart, again).join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs")
-        found = similar(pairs)
+        compared, found = compare(neighbours(placed, apart, again))
         if found.isEmpty():
             break
-        compared, classes = compared.union(pairs), join_classes(classes, found)
+        classes = join_classes(classes, found)
         labels = classes.select(F.col("node").alias("id"), F.col("label").alias("now")).hint("merge")
         apart = store(apart.join(labels, "id", "left").select("id", F.coalesce("now", "label").alias("label"), "size", "keys"), "apart")
+    compared, found = compare(pairs_apart(placed, apart))
+    if not found.isEmpty():
+        classes = join_classes(classes, found)
 
     of_text = texts.join(classes, texts["doc_id"] == classes["node"], "left").select("text_1", "text_2", F.coalesce("label", "doc_id").alias("class_id"))
     of_doc = sketched.join(of_text, ["text_1", "text_2"]).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
