@@ -147,8 +147,11 @@ def nearest_by_array(centroids: Sequence[tuple[int, int]], x: str = "x", y: str
 
 
 def assign_clusters(vectors: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
-    """``(qid, x, y, cluster)`` with the nearest centroid's number."""
-    return vectors.select("qid", "x", "y", nearest(centroids).alias("cluster"))
+    """``(qid, x, y, cluster)`` with the nearest centroid's number.
+
+    Points of :func:`weighted_points` have ``w`` instead of ``qid``.
+    """
+    return vectors.select(*[c for c in ("qid", "x", "y", "w") if c in vectors.columns], nearest(centroids).alias("cluster"))
 
 
 def weighted_points(vectors: DataFrame) -> DataFrame:
@@ -229,21 +232,23 @@ def cluster_summary(
 
     The label is the most common language (ties to the lowest index); the
     median is exact (middle value, or the mean of the middle two truncated),
-    or a rank-bounded approximation when ``approximate`` is set.
+    or a rank-bounded approximation when ``approximate`` is set, which takes
+    a row per vector.  Otherwise rows may have a multiplicity ``w``.
     """
+    weight = F.col("w") if "w" in assigned.columns else F.lit(1)
     langs = F.array(*[F.lit(t) for t in languages])
     per_lang = (
         assigned.groupBy("cluster", "x")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(weight).alias("n"))
         .groupBy("cluster")
         .agg(F.max(F.struct(F.col("n"), (-F.col("x")).alias("neg_x"))).alias("top"))
     )
     if approximate:
         median = F.percentile_approx("y", 0.5, 10_000)
     else:
-        median = F.percentile("y", F.lit(0.5))
+        median = F.percentile("y", F.lit(0.5), weight)
     sizes = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"), median.alias("_median")
+        F.sum(weight).alias("size"), median.alias("_median")
     )
     return (
         sizes.join(per_lang, "cluster")

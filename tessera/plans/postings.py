@@ -154,8 +154,12 @@ def assign_clusters(
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label, share, size and exact median score per non-empty cluster."""
-    return km.cluster_summary(assign_clusters(spark, tables_dir))
+    """Label, share, size and exact median score per non-empty cluster.
+
+    Questions that share a vector are assigned and summed up as one point.
+    """
+    vectors = question_vectors(spark, tables_dir)
+    return km.cluster_summary(km.assign_clusters(_weighted(vectors), km.first_vectors(vectors)))
 
 
 def cluster_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,14 +185,15 @@ def posting_cluster_report(
     checked.rejected.write.parquet(f"{out}/quarantine")
     vectors = km.question_vectors(threads.question_high_scores(checked.valid)).checkpoint(eager=True)
     seeds = km.numbered_seeds(km.sample_stratified(vectors, k))
-    last, rounds, shifts = km.kmeans(_weighted(vectors), seeds, eta, max_rounds)
+    points = _weighted(vectors)
+    last, rounds, shifts = km.kmeans(points, seeds, eta, max_rounds)
     spark.createDataFrame(list(enumerate(shifts, 1)), "round int, shift bigint").write.parquet(f"{out}/rounds")
     log.info("k-means finished after %d rounds, final shift %d", rounds, shifts[-1])
     final = last.centroids
     centres = spark.createDataFrame(
         [(i, x, y) for i, (x, y) in enumerate(final)], "cluster int, centroid_x bigint, centroid_y bigint"
     )
-    summary = km.cluster_summary(km.assign_clusters(vectors, final))
+    summary = km.cluster_summary(km.assign_clusters(points, final))
     report = summary.join(F.broadcast(centres), "cluster").select(
         "cluster", "centroid_x", "centroid_y", "label", "percent", "size", "median_score"
     )

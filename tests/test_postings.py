@@ -103,3 +103,13 @@ def test_approx_median_close(spark, sf_mid):
     assert exact.keys() == approx.keys()
     for c, r in exact.items():
         assert (r.label, r.size) == (approx[c].label, approx[c].size)
+
+
+def test_summary_of_weighted_points(spark):
+    """Questions that share a vector count as often as they occur, also in the median."""
+    rows = [(k, "x", 50_000 * (k % 3 % 2), k * k % 7) for k in range(60)]
+    vectors = spark.createDataFrame(rows, "qid bigint, tag string, x bigint, y bigint")
+    centroids = [(0, 1), (50_000, 0), (50_000, 4), (9_000_000, 0)]
+    summary = lambda points: km.cluster_summary(km.assign_clusters(points, centroids)).collect()
+    points = km.weighted_points(vectors)
+    assert points.count() < vectors.count() and summary(points) == summary(vectors)
