@@ -39,25 +39,20 @@ def haversine_from_parts(dlat: Column, dlon: Column, cos1: Column, cos2: Column)
 def pairwise_haversine_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     """:func:`haversine_m` from each of the first places (rows) to each of the second ones.
 
-    Sines of differences come from the sines of each place, which loses the
-    distance of places that all but coincide; these few are computed again.
+    The products of unit vectors, a single matrix product, give ``a`` of all
+    pairs.  That loses the distance of places close together; these few are
+    computed again.
     """
-    p1, l1, p2, l2 = (np.radians(x) for x in (lat1[:, None], lon1[:, None], lat2, lon2))
-
-    def half_sine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return np.sin(y / 2) * np.cos(x / 2) - np.cos(y / 2) * np.sin(x / 2)
-
-    a = half_sine(l1, l2)
-    a *= a
-    a *= np.cos(p1) * np.cos(p2)
-    half_lat = half_sine(p1, p2)
-    half_lat *= half_lat
-    a += half_lat
-    i, j = np.nonzero(a < 1e-12)
-    p1, l1, p2, l2 = p1[i, 0], l1[i, 0], p2[j], l2[j]
-    a[i, j] = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin((l2 - l1) / 2) ** 2
+    p1, l1, p2, l2 = map(np.radians, (lat1, lon1, lat2, lon2))
+    first, second = (np.stack([np.cos(p) * np.cos(l), np.cos(p) * np.sin(l), np.sin(p)]) for p, l in ((p1, l1), (p2, l2)))
+    a = (-0.5 * first.T) @ second
+    a += 0.5
+    i, j = np.nonzero(a < 1e-5)
+    a[i, j] = np.sin((p2[j] - p1[i]) / 2) ** 2 + np.cos(p1[i]) * np.cos(p2[j]) * np.sin((l2[j] - l1[i]) / 2) ** 2
     np.minimum(a, 1.0, out=a)
-    return 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+    np.arcsin(np.sqrt(a, out=a), out=a)
+    a *= 2 * EARTH_RADIUS_M
+    return a
 
 
 def tile_lon(zoom: Column, x: Column) -> Column:

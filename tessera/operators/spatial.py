@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,10 @@ from tessera.operators.climate import BROADCAST_ROWS, fits_broadcast
 
 POWER = 3
 GRID_CELLS = 180 * 360  # lat -89..90, lon -180..179
-#: Observations that a task holds at once, and distances that it computes at once.
-BLOCK_ROWS = 1 << 17
-BLOCK_PAIRS = 1 << 18
+#: Observations that a task holds at once.
+BLOCK_ROWS = 1 << 20
+#: Places whose distances to as many others are computed at once, so that they stay in a core's cache.
+BLOCK_PLACES = 256
 
 
 def _prepared(obs: DataFrame) -> DataFrame:
@@ -135,23 +137,28 @@ def sums_by_year(targets: DataFrame, obs: DataFrame, powers: Sequence[float] = (
             for here, seen in zip(batch["targets"], batch["seen"]):
                 t_lat, t_lon = (c.to_numpy() for c in here.values.flatten())
                 year, lat, lon, temp = (c.to_numpy(zero_copy_only=False) for c in seen.values.flatten())
-                places, place = np.unique(lat + 1j * lon, return_inverse=True)
+                place, places = pd.factorize(lat + 1j * lon, use_na_sentinel=False)
                 years, at = np.unique(year, return_inverse=True)
-                lat, lon = places.real, places.imag
-                # By place: the year's temperatures, then how many there are.
-                values = np.zeros((len(places), 2 * len(years)))
-                np.add.at(values, (place, at), temp)
-                np.add.at(values, (place, at + len(years)), 1)
-                found = np.empty((len(powers), len(t_lat), 2, len(years)))
-                step = max(1, BLOCK_PAIRS // len(places))
-                for k in range(0, len(t_lat), step):
-                    a, b = t_lat[k : k + step], t_lon[k : k + step]
-                    distance = pairwise_haversine_m(a, b, lat, lon)
-                    distance[distance == 0] = np.inf
-                    if leave_out:
-                        distance[(a[:, None] == lat) & (b[:, None] == lon)] = np.inf
-                    for n, power in enumerate(powers):
-                        found[n, k : k + step] = (distance ** -float(power) @ values).reshape(-1, 2, len(years))
+                order = np.argsort(place, kind="stable")
+                place, at, temp = place[order], at[order], temp[order]
+                found = np.zeros((len(powers), len(t_lat), 2 * len(years)))
+                for j in range(0, len(places), BLOCK_PLACES):
+                    lat, lon = places[j : j + BLOCK_PLACES].real, places[j : j + BLOCK_PLACES].imag
+                    rows = slice(*np.searchsorted(place, [j, j + BLOCK_PLACES]))
+                    # By place: the temperatures of each year, then how many there are.
+                    values = np.zeros((len(lat), 2 * len(years)))
+                    np.add.at(values, (place[rows] - j, at[rows]), temp[rows])
+                    np.add.at(values, (place[rows] - j, at[rows] + len(years)), 1)
+                    for k in range(0, len(t_lat), BLOCK_PLACES):
+                        a, b = t_lat[k : k + BLOCK_PLACES], t_lon[k : k + BLOCK_PLACES]
+                        distance = pairwise_haversine_m(a, b, lat, lon)
+                        distance[distance == 0] = np.inf
+                        if leave_out:
+                            distance[(a[:, None] == lat) & (b[:, None] == lon)] = np.inf
+                        near = np.reciprocal(distance, out=distance)
+                        for n, power in enumerate(powers):
+                            found[n, k : k + BLOCK_PLACES] += (near * near * near if power == 3 else near**power) @ values
+                found = found.reshape(len(powers), len(t_lat), 2, len(years))
                 columns = [np.tile(years, len(t_lat)), np.repeat(t_lat, len(years)), np.repeat(t_lon, len(years))]
                 columns += [found[n, :, part].ravel() for n in range(len(powers)) for part in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["year", "t_lat", "t_lon", *sums])

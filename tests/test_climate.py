@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.colors import TEMPERATURE_STOPS, pack_rgba, rgb
-from tessera.functions.geo import haversine_m
+from tessera.functions.geo import haversine_m, pairwise_haversine_m
 from tessera.operators import climate, spatial, tiles
 from tessera.plans import climate as plans
 from tessera.sources.climate import parse_readings, parse_stations
@@ -232,3 +233,24 @@ def test_sums_of_all_years_over_blocks(spark, monkeypatch):
         for k, power in enumerate([3, 2]):
             assert row[f"num_{k}"] == pytest.approx(sum(p.o_temp / p.distance_m**power for p in near), rel=1e-9)
             assert row[f"den_{k}"] == pytest.approx(sum(1 / p.distance_m**power for p in near), rel=1e-9)
+
+
+def test_pairwise_distances(spark):
+    """All pairs at once have the distances that each pair has by itself, however close or far apart."""
+    first = [(45.0, 90.0), (45.0, 90.00001), (-89.0, -180.0), (0.0, 0.0), (45.02, 90.03)]
+    second = [*first, (0.0, 180.0), (89.0, 0.0), (45.3, 90.1)]
+    got = pairwise_haversine_m(*np.array(first).T, *np.array(second).T)
+    pairs = spark.createDataFrame([(*a, *b) for a in first for b in second], "a double, b double, c double, d double")
+    wanted = [row[0] for row in pairs.coalesce(1).select(haversine_m(*map(F.col, "abcd"))).collect()]
+    assert got.ravel().tolist() == pytest.approx(wanted, rel=1e-9, abs=1e-6)
+    assert (got == 0).sum() == len(first)
+
+
+def test_places_over_blocks(spark, monkeypatch):
+    """A place's years stay together where places are compared a few at a time."""
+    obs = spark.createDataFrame([(2000 + k % 2, 10.0 * (k // 2) + 5, 7.0, float(k)) for k in range(10)], "year int, lat double, lon double, temp_c double").checkpoint()
+    targets = spark.createDataFrame([(float(k), 30.0) for k in range(7)], "t_lat double, t_lon double")
+    sums = lambda: sorted(map(tuple, spatial.sums_by_year(targets, obs).collect()))
+    whole = sums()
+    monkeypatch.setattr(spatial, "BLOCK_PLACES", 2)
+    assert len(whole) == 14 and all(a == pytest.approx(b) for a, b in zip(sums(), whole))
