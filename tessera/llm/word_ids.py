@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Strings whose ids a worker remembers, about 50 bytes each.
-REMEMBERED = 1_000_000
+#: Strings whose ids a worker remembers, about 100 bytes each while it looks some up.
+REMEMBERED = 250_000
 #: Bytes of text encoded at once, unless one text is longer.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 21
 #: Strings handed to the tokenizer at once.
-BATCH = 4096
+BATCH = 1024
 
 #: Letters with an apostrophe before them, digits, and other marks.
 _PIECES = re.compile(r"'?[^\W\d_]+|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
@@ -42,19 +42,14 @@ def take(coded: Coded, rows: np.ndarray) -> Coded:
 
 
 class Remembered:
-    """The ids of distinct strings, kept in Arrow's and numpy's memory. A full table starts anew."""
+    """The ids of distinct strings, kept in Arrow's and numpy's memory. A full table starts anew with its latest half."""
 
     def __init__(self, answer: Callable[[pa.Array], Coded], most: int = REMEMBERED):
         self.answer, self.most = answer, most
-        self._forget()
-
-    def _forget(self) -> None:
         self.keys = pa.array([], pa.string())
         self.coded = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def __call__(self, keys: pa.Array) -> Coded:
-        if len(self.keys) > self.most:
-            self._forget()
         at = pc.index_in(keys, value_set=self.keys)
         if at.null_count:
             new = keys.filter(pc.is_null(at))
@@ -62,7 +57,11 @@ class Remembered:
             at = pc.if_else(pc.is_valid(at), at, pa.array(np.cumsum(at.is_null().to_numpy(zero_copy_only=False)) - 1 + len(self.keys), pa.int32()))
             self.keys = pa.concat_arrays([self.keys, new])
             self.coded = np.concatenate([self.coded[0], ids]), np.concatenate([self.coded[1], sizes])
-        return take(self.coded, at.to_numpy())
+        found = take(self.coded, at.to_numpy())
+        if len(self.keys) > self.most:
+            latest = np.arange(len(self.keys) - self.most // 2, len(self.keys))
+            self.keys, self.coded = self.keys.take(pa.array(latest)), take(self.coded, latest)
+        return found
 
 
 def in_groups(lists: pa.ListArray, coded: Coded) -> Coded:
@@ -92,15 +91,20 @@ class TextEncoder:
         self._words = Remembered(self._by_piece if by_piece else self._whole)
 
     def _whole(self, texts: pa.Array | list[str]) -> Coded:
-        texts = texts if isinstance(texts, list) else texts.to_pylist()
-        found = [x.ids for k in range(0, len(texts), BATCH) for x in self._tokenizer.encode_batch_fast(texts[k : k + BATCH], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum()), sizes
+        coded = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+        for k in range(0, len(texts), BATCH):  # arrays take a fraction of the memory of the tokenizer's lists
+            some = texts[k : k + BATCH]
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(some if isinstance(some, list) else some.to_pylist(), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            coded.append((np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum()), sizes))
+        ids, sizes = zip(*coded)
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _by_piece(self, words: pa.Array) -> Coded:
         # Accents written as marks of their own, and these two letters, are left to the tokenizer.
-        pieces = [_PIECES.findall(word.lower()) if is_normalized("NFC", word) and "İ" not in word and "Σ" not in word else [word] for word in words.to_pylist()]
-        return self._distinct(pa.array(pieces, pa.list_(pa.string())), self._pieces)
+        split = lambda word: _PIECES.findall(word.lower()) if is_normalized("NFC", word) and "İ" not in word and "Σ" not in word else [word]
+        some = [pa.array(map(split, words[k : k + BATCH].to_pylist()), pa.list_(pa.string())) for k in range(0, len(words), BATCH)]
+        return self._distinct(pa.concat_arrays(some), self._pieces)
 
     @staticmethod
     def _distinct(lists: pa.ListArray, answer: Remembered) -> Coded:
