@@ -18,11 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Strings whose ids a worker remembers, about 100 bytes each while it looks some up.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 #: Bytes of text encoded at once, unless one text is longer.
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 22
 #: Strings handed to the tokenizer at once.
-BATCH = 1024
+BATCH = 4096
 
 #: Letters with an apostrophe before them, digits, and other marks.
 _PIECES = re.compile(r"'?[^\W\d_]+|\d+|(?:[^\w\s]|[_\x1c-\x1f])+")
