@@ -44,11 +44,11 @@ def pairwise_haversine_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, l
     computed again.
     """
     p1, l1, p2, l2 = map(np.radians, (lat1, lon1, lat2, lon2))
-    first, second = (np.stack([np.cos(p) * np.cos(l), np.cos(p) * np.sin(l), np.sin(p)]) for p, l in ((p1, l1), (p2, l2)))
-    a = (-0.5 * first.T) @ second
-    a += 0.5
-    i, j = np.nonzero(a < 1e-5)
-    a[i, j] = np.sin((p2[j] - p1[i]) / 2) ** 2 + np.cos(p1[i]) * np.cos(p2[j]) * np.sin((l2[j] - l1[i]) / 2) ** 2
+    first, second = (np.stack([np.cos(p) * np.cos(l), np.cos(p) * np.sin(l), np.sin(p), np.ones(len(p))]) for p, l in ((p1, l1), (p2, l2)))
+    a = (first * [[-0.5], [-0.5], [-0.5], [0.5]]).T @ second
+    close = np.flatnonzero(a < 1e-5)
+    i, j = np.divmod(close, len(p2))
+    a.flat[close] = np.sin((p2[j] - p1[i]) / 2) ** 2 + np.cos(p1[i]) * np.cos(p2[j]) * np.sin((l2[j] - l1[i]) / 2) ** 2
     np.minimum(a, 1.0, out=a)
     np.arcsin(np.sqrt(a, out=a), out=a)
     a *= 2 * EARTH_RADIUS_M

@@ -29,7 +29,7 @@ from tessera.operators.climate import BROADCAST_ROWS, fits_broadcast
 POWER = 3
 GRID_CELLS = 180 * 360  # lat -89..90, lon -180..179
 #: Observations that a task holds at once.
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 21
 #: Places whose distances to as many others are computed at once, so that they stay in a core's cache.
 BLOCK_PLACES = 256
 
@@ -121,13 +121,17 @@ def _in_blocks(df: DataFrame, blocks: int, name: str) -> DataFrame:
     return df.groupBy(block.alias("_block")).agg(F.collect_list(F.struct(*df.columns)).alias(name)).select(name)
 
 
-def sums_by_year(targets: DataFrame, obs: DataFrame, powers: Sequence[float] = (POWER,), leave_out: bool = False) -> DataFrame:
+def _raised(base: np.ndarray, power: float) -> np.ndarray:
+    """``base ** power``; small whole powers are products, which take a fraction of the time."""
+    return reduce(np.multiply, [base] * int(power)) if power in range(1, 9) else base**power
+
+
+def sums_by_year(targets: DataFrame, obs: DataFrame, powers: Sequence[float] = (POWER,)) -> DataFrame:
     """``(year, t_lat, t_lon)`` for every target and year, with ``num_0``, ``den_0``, ``num_1`` ... by distance power.
 
     These are ``sum(v / d^p)`` and ``sum(1 / d^p)`` over the observations of the
-    year at a distance above 0; ``leave_out`` skips those at the target's own
-    coordinates.  ``targets`` has distinct ``t_lat, t_lon``; ``obs`` is a stored
-    table.
+    year at a distance above 0, so a target's own place is left out.
+    ``targets`` has distinct ``t_lat, t_lon``; ``obs`` is a stored table.
     """
     spark = targets.sparkSession
     sums = [f"{name}_{k}" for k in range(len(powers)) for name in ("num", "den")]
@@ -136,41 +140,46 @@ def sums_by_year(targets: DataFrame, obs: DataFrame, powers: Sequence[float] = (
         for batch in batches:
             for here, seen in zip(batch["targets"], batch["seen"]):
                 t_lat, t_lon = (c.to_numpy() for c in here.values.flatten())
-                year, lat, lon, temp = (c.to_numpy(zero_copy_only=False) for c in seen.values.flatten())
-                place, places = pd.factorize(lat + 1j * lon, use_na_sentinel=False)
-                years, at = np.unique(year, return_inverse=True)
-                order = np.argsort(place, kind="stable")
-                place, at, temp = place[order], at[order], temp[order]
+                lat, lon, by_place = seen.values.flatten()
+                lat, lon = (c.to_numpy(zero_copy_only=False) for c in (lat, lon))
+                first_row = np.concatenate([[0], np.cumsum(by_place.value_lengths().to_numpy())])
+                year, temp = (c.to_numpy(zero_copy_only=False) for c in by_place.flatten().flatten())
+                at, years = pd.factorize(year, sort=True)
                 found = np.zeros((len(powers), len(t_lat), 2 * len(years)))
-                for j in range(0, len(places), BLOCK_PLACES):
-                    lat, lon = places[j : j + BLOCK_PLACES].real, places[j : j + BLOCK_PLACES].imag
-                    rows = slice(*np.searchsorted(place, [j, j + BLOCK_PLACES]))
+                for j in range(0, len(lat), BLOCK_PLACES):
+                    there = slice(j, j + BLOCK_PLACES)
+                    starts = first_row[j : j + BLOCK_PLACES + 1]
+                    rows = slice(starts[0], starts[-1])
                     # By place: the temperatures of each year, then how many there are.
-                    values = np.zeros((len(lat), 2 * len(years)))
-                    np.add.at(values, (place[rows] - j, at[rows]), temp[rows])
-                    np.add.at(values, (place[rows] - j, at[rows] + len(years)), 1)
+                    places = len(starts) - 1
+                    cell = np.repeat(np.arange(places), np.diff(starts)) * len(years) + at[rows]
+                    values = np.hstack([np.bincount(cell, weights, places * len(years)).reshape(places, -1) for weights in (temp[rows], None)])
                     for k in range(0, len(t_lat), BLOCK_PLACES):
-                        a, b = t_lat[k : k + BLOCK_PLACES], t_lon[k : k + BLOCK_PLACES]
-                        distance = pairwise_haversine_m(a, b, lat, lon)
-                        distance[distance == 0] = np.inf
-                        if leave_out:
-                            distance[(a[:, None] == lat) & (b[:, None] == lon)] = np.inf
+                        some = slice(k, k + BLOCK_PLACES)
+                        distance = pairwise_haversine_m(t_lat[some], t_lon[some], lat[there], lon[there])
+                        distance.flat[np.flatnonzero(distance == 0)] = np.inf
                         near = np.reciprocal(distance, out=distance)
                         for n, power in enumerate(powers):
-                            found[n, k : k + BLOCK_PLACES] += (near * near * near if power == 3 else near**power) @ values
+                            found[n, some] += _raised(near, power) @ values
                 found = found.reshape(len(powers), len(t_lat), 2, len(years))
                 columns = [np.tile(years, len(t_lat)), np.repeat(t_lat, len(years)), np.repeat(t_lon, len(years))]
                 columns += [found[n, :, part].ravel() for n in range(len(powers)) for part in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["year", "t_lat", "t_lon", *sums])
 
     n_obs = obs.count()
-    seen = _in_blocks(obs.select("year", "lat", "lon", "temp_c"), -(-n_obs // BLOCK_ROWS) or 1, "seen")
+    parts = -(-n_obs // BLOCK_ROWS) or 1
+    # A place's years lie together, so that tasks needn't sort the observations.
+    places = obs.groupBy("lat", "lon").agg(F.collect_list(F.struct("year", "temp_c")).alias("by_year"))
+    seen = _in_blocks(places, parts, "seen")
     # Each block of targets is a task of its own, as it is compared with all observations.
     tasks = 4 * spark.sparkContext.defaultParallelism
     blocks = _in_blocks(targets.select("t_lat", "t_lon"), tasks, "targets").repartition(tasks)
     pairs = blocks.crossJoin(F.broadcast(seen) if n_obs <= BROADCAST_ROWS else seen)
     schema = "year int, t_lat double, t_lon double, " + ", ".join(f"{name} double" for name in sums)
-    return pairs.mapInArrow(partial_sums, schema).groupBy("year", "t_lat", "t_lon").agg(*[F.sum(name).alias(name) for name in sums])
+    found = pairs.mapInArrow(partial_sums, schema)
+    if parts == 1:  # nothing to add up
+        return found
+    return found.groupBy("year", "t_lat", "t_lon").agg(*[F.sum(name).alias(name) for name in sums])
 
 
 def left_out_estimates(obs: DataFrame, powers: Sequence[int]) -> DataFrame:
@@ -183,7 +192,7 @@ def left_out_estimates(obs: DataFrame, powers: Sequence[int]) -> DataFrame:
     powers = list(dict.fromkeys(powers))
     keys = ["year", "t_lat", "t_lon", "observed"]
     targets = obs.select("year", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.col("temp_c").alias("observed")).distinct()
-    sums = sums_by_year(targets.select("t_lat", "t_lon").distinct(), obs, powers, leave_out=True)
+    sums = sums_by_year(targets.select("t_lat", "t_lon").distinct(), obs, powers)
     radians = [F.radians("lat").alias("_plat"), F.radians("lon").alias("_plon")]
     same_spot = targets.withColumns({"_plat": F.radians("t_lat"), "_plon": F.radians("t_lon")}).join(obs.select("*", *radians), ["year", "_plat", "_plon"])
     same_spot = same_spot.where((F.col("lat") != F.col("t_lat")) | (F.col("lon") != F.col("t_lon")))

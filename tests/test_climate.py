@@ -254,3 +254,15 @@ def test_places_over_blocks(spark, monkeypatch):
     whole = sums()
     monkeypatch.setattr(spatial, "BLOCK_PLACES", 2)
     assert len(whole) == 14 and all(a == pytest.approx(b) for a, b in zip(sums(), whole))
+
+
+def test_sums_need_no_merge(spark):
+    """Observations that fit in a task give finished sums, which aren't moved again."""
+    obs = spark.createDataFrame([(2000, 5.0, 7.0, 1.5), (2001, 5.0, 7.0, 2.5), (2001, 6.0, 7.0, 3.5)], "year int, lat double, lon double, temp_c double").checkpoint()
+    targets = spark.createDataFrame([(5.0, 7.0), (0.0, 30.0)], "t_lat double, t_lon double")
+    sums = spatial.sums_by_year(targets, obs)
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].startswith("MapInArrow")
+    found = {(r.year, r.t_lat): r for r in sums.collect()}
+    assert len(found) == 4 and found[2000, 5.0].den_0 == 0  # a target's own place is left out
+    assert found[2001, 5.0].num_0 / found[2001, 5.0].den_0 == pytest.approx(3.5)
