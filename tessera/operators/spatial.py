@@ -190,18 +190,20 @@ def left_out_estimates(obs: DataFrame, powers: Sequence[int]) -> DataFrame:
     """
     obs = obs.select("year", "lat", "lon", "temp_c").checkpoint(eager=True)
     powers = list(dict.fromkeys(powers))
-    keys = ["year", "t_lat", "t_lon", "observed"]
+    keys = ["year", "t_lat", "t_lon"]
     targets = obs.select("year", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.col("temp_c").alias("observed")).distinct()
-    sums = sums_by_year(targets.select("t_lat", "t_lon").distinct(), obs, powers)
-    radians = [F.radians("lat").alias("_plat"), F.radians("lon").alias("_plon")]
-    same_spot = targets.withColumns({"_plat": F.radians("t_lat"), "_plon": F.radians("t_lon")}).join(obs.select("*", *radians), ["year", "_plat", "_plon"])
-    same_spot = same_spot.where((F.col("lat") != F.col("t_lat")) | (F.col("lon") != F.col("t_lon")))
-    hits = same_spot.groupBy(*keys).agg(F.min(F.struct("lat", "lon", "temp_c")).alias("_hit"))
+    places = targets.select("t_lat", "t_lon").distinct().checkpoint(eager=True)
+    sums = sums_by_year(places, obs, powers)
+    # Few places have a neighbour at distance 0, so they are found before their years are looked up.
+    radians = [F.radians("t_lat").alias("_plat"), F.radians("t_lon").alias("_plon")]
+    others = places.select(F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"), *radians)
+    same_spot = places.select("*", *radians).join(others, ["_plat", "_plon"]).where((F.col("lat") != F.col("t_lat")) | (F.col("lon") != F.col("t_lon")))
+    hits = same_spot.join(obs, ["lat", "lon"]).groupBy(*keys).agg(F.min(F.struct("lat", "lon", "temp_c")).alias("_hit"))
     by_power = F.array(*(
         F.struct(F.lit(p).alias("power"), F.coalesce("_hit.temp_c", F.try_divide(f"num_{k}", f"den_{k}")).alias("estimate"))
         for k, p in enumerate(powers)
     ))
-    estimates = targets.join(sums, ["year", "t_lat", "t_lon"]).join(hits, keys, "left").select(*keys, F.inline(by_power))
+    estimates = targets.join(sums, keys).join(hits, keys, "left").select(*keys, "observed", F.inline(by_power))
     return estimates.where("estimate IS NOT NULL").select(
         "year", F.col("t_lat").alias("lat"), F.col("t_lon").alias("lon"), F.col("observed").alias("temp_c"), "power", "estimate"
     )

@@ -266,3 +266,13 @@ def test_sums_need_no_merge(spark):
     found = {(r.year, r.t_lat): r for r in sums.collect()}
     assert len(found) == 4 and found[2000, 5.0].den_0 == 0  # a target's own place is left out
     assert found[2001, 5.0].num_0 / found[2001, 5.0].den_0 == pytest.approx(3.5)
+
+
+def test_left_out_estimates_at_the_same_spot(spark):
+    """A neighbour at distance 0 gives its own value, in the years that it has one."""
+    near = float(np.nextafter(29.0, 90))
+    assert np.radians(near) == np.radians(29.0)
+    rows = [(2000, 29.0, 9.0, 1.0), (2000, near, 9.0, 2.0), (2000, 50.0, 9.0, 8.0), (2001, 29.0, 9.0, 3.0), (2001, 50.0, 9.0, 4.0)]
+    obs = spark.createDataFrame(rows, "year int, lat double, lon double, temp_c double")
+    got = {(r.year, r.temp_c): r.estimate for r in spatial.left_out_estimates(obs, [3]).collect()}
+    assert got[2000, 1.0] == 2.0 and got[2000, 2.0] == 1.0 and got[2001, 3.0] == pytest.approx(4.0) and len(got) == 5
