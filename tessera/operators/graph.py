@@ -2,23 +2,25 @@
 
 Each level joins the frontier with the edges, takes one row per state reached
 (combined map-side, so a hub that many states lead to costs one partial row per
-task), and only then drops the states seen before.  Levels are checkpointed in
-the shared folder, so a lost executor's work restarts from the last one.
+task), and only then drops the states seen before.  Each level is written once,
+as a Parquet table in the shared folder, where the few labels that paths consist
+of take little room; a lost executor's work restarts from the last one.
 
 The edges stay dealt out by their source, and the states seen by state, so a
 level moves only the states around its frontier.  Newly seen states are added
-to the stored ones every few levels.
+to these every few levels.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import new_output_dir
+
 #: Levels after which the states seen since are stored with the others.
 MERGE_LEVELS = 8
 
@@ -43,27 +45,29 @@ def _search(moves: DataFrame, start: int, with_paths: bool) -> DataFrame:
     spark = moves.sparkSession
     edges = _dealt_out(moves.select("src", "dst", *(["move"] if with_paths else [])).distinct(), "src")
     first, schema = ((start, 0, []), "state bigint, hops int, path array<string>") if with_paths else ((start, 0), "state bigint, hops int")
-    frontier = spark.createDataFrame([first], schema)
-    merged, recent, known = [], [frontier], None
+    root = new_output_dir(spark, "graph_search")
+    levels = lambda since, end: spark.read.schema(schema).parquet(*[f"{root}/{hops}" for hops in range(since, end)])
+    spark.createDataFrame([first], schema).coalesce(1).write.parquet(f"{root}/0")
+    since, known = 0, None
     for hops in count(1):  # every level adds states, so the search ends
-        step = edges.join(frontier.withColumnRenamed("state", "src"), "src").groupBy(F.col("dst").alias("state"))
+        # A stored path is much smaller than one in memory, so its size on disk mustn't decide on a broadcast.
+        frontier = levels(hops - 1, hops).drop("hops").withColumnRenamed("state", "src").hint("shuffle_hash")
+        step = edges.join(frontier, "src").groupBy(F.col("dst").alias("state"))
         best = [F.min(F.concat("path", F.array("move"))).alias("path")] if with_paths else []
         reached = step.agg(F.lit(hops).alias("hops"), *best)
-        for seen in [reduce(DataFrame.unionByName, recent)] + ([known] if known else []):
+        for seen in ([levels(since, hops)] if since < hops else []) + ([known] if known else []):
             reached = reached.join(seen.select("state"), "state", "left_anti")
-        frontier = reached.checkpoint(eager=True)
-        if frontier.isEmpty():
+        reached.write.parquet(f"{root}/{hops}")
+        if levels(hops, hops + 1).isEmpty():
             break
-        recent.append(frontier)
         if hops % MERGE_LEVELS == 0:
-            merged.append(reduce(DataFrame.unionByName, recent).checkpoint(eager=True))
-            recent, older = [frontier.limit(0)], known
-            known = _dealt_out(reduce(DataFrame.unionByName, merged).select("state"), "state")
+            older, since = known, hops + 1
+            known = _dealt_out(levels(0, since).select("state"), "state")
             if older:
                 older.unpersist()
     for stored in [edges] + ([known] if known else []):
         stored.unpersist()
-    return reduce(DataFrame.unionByName, merged + recent)
+    return levels(0, hops)
 
 
 def reachable_states(moves: DataFrame, start: int) -> DataFrame:

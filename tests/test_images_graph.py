@@ -112,3 +112,15 @@ def test_stored_edges_stay_in_place(spark, capsys):
     edges.join(spark.range(9).withColumnRenamed("id", "src").hint("merge"), "src").explain()
     edges.unpersist()
     assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_search_stores_each_state_once(spark):
+    """Long paths over few labels are written once, in a compressed form."""
+    from os.path import getsize
+    from urllib.parse import urlparse
+    moves = spark.range(20).selectExpr("id AS src", "explode(sequence(id * 1000 + 1, id * 1000 + 1000)) AS dst", "'a rather long label' AS move")
+    chain = spark.range(10).selectExpr("-id AS src", "-id - 1 AS dst", "'a rather long label' AS move")
+    found = graph.shortest_paths(chain.unionByName(moves.selectExpr("src - 10 AS src", "dst", "move")), 0)
+    files = found.inputFiles()
+    assert spark.read.parquet(*files).count() == found.count() == 20_011
+    assert sum(getsize(urlparse(f).path) for f in files) < 200_000  # over a megabyte of labels
