@@ -54,9 +54,13 @@ def read_image_files(spark: SparkSession, path: str) -> Checked:
 def png(width: int, height: int, rgba: bytes) -> bytes:
     """A PNG file with all four channels, from the bytes of its pixels row by row."""
     chunk = lambda kind, data: struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
-    rows = b"".join(b"\0" + rgba[4 * width * y : 4 * width * (y + 1)] for y in range(height))
+    # Each row holds its difference from the one above (filter 2), which takes less time and room to compress.
+    pixels = np.frombuffer(rgba, np.uint8).reshape(height, 4 * width)
+    rows = np.full((height, 1 + 4 * width), 2, np.uint8)
+    rows[:, 1:] = pixels
+    rows[1:, 1:] -= pixels[:-1]
     header = struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0)
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows.tobytes(), 3)) + chunk(b"IEND", b"")
 
 
 def write_file(path: str, content: bytes) -> None:

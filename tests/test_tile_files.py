@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import tiles
-from tessera.sources.image_files import read_image_files
+from tessera.sources.image_files import png, read_image_files
 
 TILE = "layer string, year int, zoom int, tile_x int, tile_y int, pixels array<int>"
 
@@ -30,3 +30,10 @@ def test_files_hold_the_pixels_of_their_tiles(spark, tmp_path):
         assert means[path] == pytest.approx(tuple(part.mean(axis=0)))
         read = read_image_files(spark, f"{tmp_path}/{path}").valid.orderBy("y", "x").select("r", "g", "b", "a").toPandas()
         assert (read.to_numpy() == part).all()
+
+
+def test_gradients_take_little_room():
+    """A smooth picture, made up for the test, is stored by how little its rows differ."""
+    y, x = np.mgrid[:256, :256]
+    rgba = np.stack([(x * x + 40 * y) // 300, (x * 7 + y * 3) // 11, (x * y) // 256, np.full_like(x, 127)], axis=-1).astype(np.uint8)
+    assert len(png(256, 256, rgba.tobytes())) < 40_000
