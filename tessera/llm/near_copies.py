@@ -15,7 +15,7 @@ licence.  So the texts of groups that still hold several classes are found by
 their rarest shingles, too: texts that are similar enough share one of the
 rarest fifth and one more.  Each text is compared with the next few that share
 one with it and have another class, in the orders of some sketches.  That is
-repeated with other orders and the classes found so far until no more links turn up,
+repeated with other orders and the classes found so far until few more links turn up,
 which joins large families of texts into one class without all their pairs.
 Then all pairs that share a rare shingle and still have different classes are
 compared, so no link between these texts is lost.
@@ -42,6 +42,8 @@ SKETCH_SHINGLES = 3
 NEXT = 16
 #: Orders in which these texts are taken at a time.
 ORDERS = 5
+#: Links found at a time, as a share of the texts compared, below which all pairs that are left are compared at once.
+FEW_LINKS = 0.01
 #: Ranks of shingles that are held at once, unless one text has more.
 RANKS = 1 << 17
 #: An odd factor for each sketch, which puts the shingles in another order.
@@ -165,7 +167,7 @@ def components(links: DataFrame) -> DataFrame:
 
     In a step every node takes the least label around it and then that label's
     own label, so long chains shorten fast.  Two steps at a time are written to
-    the shared folder, until they change nothing.
+    the shared folder, until both ends of every link have the same label.
     """
     both = links.select("a", "b").union(links.select("b", "a")).distinct()
 
@@ -182,6 +184,9 @@ def components(links: DataFrame) -> DataFrame:
         labels = following.select("node", "label")
         if following.where("label < old").isEmpty():
             return labels
+        of = lambda x: labels.select(F.col("node").alias(x), F.col("label").alias(f"of_{x}"))
+        if links.join(of("a"), "a").join(of("b"), "b").where("of_a <> of_b").isEmpty():
+            return labels
 
 
 def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -329,13 +334,17 @@ def near_copies(docs: DataFrame) -> DataFrame:
         new = store(pairs.join(compared.hint("merge"), ["a", "b"], "left_anti"), "pairs")
         return compared.union(new), similar(new)
 
+    few = FEW_LINKS * apart.count()
     for again in count():
         compared, found = compare(neighbours(placed, apart, again))
-        if found.isEmpty():
+        links = found.count()
+        if not links:
             break
         classes = join_classes(classes, found)
         labels = classes.select(F.col("node").alias("id"), F.col("label").alias("now")).hint("merge")
         apart = store(apart.join(labels, "id", "left").select("id", F.coalesce("now", "label").alias("label"), "size", "keys"), "apart")
+        if links < few:  # another round would hardly shorten the last comparison
+            break
     compared, found = compare(pairs_apart(placed, apart))
     if not found.isEmpty():
         classes = join_classes(classes, found)
