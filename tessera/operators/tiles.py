@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,19 +178,24 @@ def pyramid(
     axes = _tile_axes(spark, tiles)
     stops = {k: list(v) for k, v in stops_by_layer.items()}
 
-    def render(pdf: pd.DataFrame) -> pd.DataFrame:
-        layer, year = pdf["layer"].iloc[0], int(pdf["year"].iloc[0])
-        grid = _grid_array(pdf["lat"].to_numpy(), pdf["lon"].to_numpy(), pdf["value"].to_numpy())
-        pixels = render_grid_tiles(grid, tiles, axes, stops[layer])
-        rows = [(layer, year, z, tx, ty, p) for (z, tx, ty), p in zip(tiles, pixels)]
-        return pd.DataFrame(rows, columns=["layer", "year", "zoom", "tile_x", "tile_y", "pixels"])
+    def render(cells: pa.Table) -> pa.Table:
+        layer, year = cells["layer"][0].as_py(), cells["year"][0].as_py()
+        grid = _grid_array(*(cells[c].to_numpy() for c in ("lat", "lon", "value")))
+        # Joined into one array, so that no pixel becomes a Python object.
+        pixels = np.concatenate(render_grid_tiles(grid, tiles, axes, stops[layer]))
+        starts = np.arange(0, len(pixels) + 1, TILE_SIZE * TILE_SIZE, dtype=np.int32)
+        keys = [np.full(len(tiles), year, np.int32), *np.array(tiles, np.int32).T]
+        return pa.Table.from_arrays(
+            [pa.array([layer] * len(tiles)), *map(pa.array, keys), pa.ListArray.from_arrays(starts, pixels)],
+            ["layer", "year", "zoom", "tile_x", "tile_y", "pixels"],
+        )
 
     schema = "layer string, year int, zoom int, tile_x int, tile_y int, pixels array<int>"
     # A grid is small in bytes but costs ~85 tile renders, so size the
     # partitions by groups, not bytes: an explicit count is not coalesced.
     n = max(spark.sparkContext.defaultParallelism * 2, 64)
     by_group = grids.select("layer", "year", "lat", "lon", "value").repartition(n, "layer", "year")
-    return by_group.groupBy("layer", "year").applyInPandas(render, schema)
+    return by_group.groupBy("layer", "year").applyInArrow(render, schema)
 
 
 def pyramid_direct(
