@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import write_table
 from tessera.sources import raw_files
-from tessera.sources.climate import parse_readings, parse_stations
+from tessera.sources.checked import Checked
+from tessera.sources.climate import Readings, parse_readings, parse_stations
 from tessera.sources.postings import parse_postings
 from tessera.sources.survey import parse_survey
 
@@ -27,33 +30,26 @@ def load_raw_files(spark: SparkSession, files_dir: str, out_dir: str) -> DataFra
     are set aside under ``quarantine``.  Returns the load report: ``source``
     (each year of readings is one), ``n_rows`` in its files and ``n_loaded``.
     """
-    postings = raw_files.posting_files(spark, f"{files_dir}/postings")
-    stations = raw_files.station_files(spark, f"{files_dir}/stations")
-    survey = raw_files.survey_files(spark, f"{files_dir}/survey")
-    readings = raw_files.reading_files(spark, f"{files_dir}/readings")
+    one = F.count(F.lit(1)).alias("n")
 
-    def stored(valid: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    def stored(raw: DataFrame, parse: Callable[[DataFrame], Checked | Readings], name: str) -> tuple[DataFrame, int, int]:
+        """The table of valid rows, the number of rows in the files and the number loaded, counted while the rows are written."""
+        found, loaded = Observation(), Observation()
+        # Filters stay above the count, so each field of a row is parsed once and not for every mention in a rule.
+        valid, rejected, *_ = parse(raw.observe(found, one))
         rejected.write.parquet(f"{out_dir}/quarantine/{name}")
-        return write_table(valid, f"{out_dir}/{name}")
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("source"), "n")
-
-    loaded, found = [], []
-    for name, raw, parse in (("postings", postings, parse_postings), ("stations", stations, parse_stations), ("survey", survey, parse_survey)):
-        checked = parse(raw)
-        loaded.append(counted(stored(checked.valid, checked.rejected, name), name))
-        found.append(counted(raw, name))
-    parsed = parse_readings(readings)
-    by_year = stored(parsed.valid, parsed.bad_dates, "readings").groupBy(F.year("reading_date").alias("year"))
-    name = F.concat(F.lit("readings/"), F.col("year").cast("string")).alias("source")
-    loaded.append(by_year.agg(F.count(F.lit(1)).alias("n")).select(name, "n"))
-    found.append(readings.groupBy("year").agg(F.count(F.lit(1)).alias("n")).select(name, "n"))
-
-    def together(parts: list[DataFrame], count: str) -> DataFrame:
-        first, *rest = parts
-        for part in rest:
-            first = first.unionByName(part)
-        return first.withColumnRenamed("n", count)
-
-    return together(found, "n_rows").join(together(loaded, "n_loaded"), "source", "left").na.fill(0, ["n_loaded"])
+        table = write_table(valid.observe(loaded, one), f"{out_dir}/{name}")
+        return table, found.get["n"], loaded.get["n"]
+
+    report = []
+    for name, read, parse in (("postings", raw_files.posting_files, parse_postings), ("stations", raw_files.station_files, parse_stations),
+                              ("survey", raw_files.survey_files, parse_survey)):
+        report.append((name, *stored(read(spark, f"{files_dir}/{name}"), parse, name)[1:]))
+    readings = raw_files.reading_files(spark, f"{files_dir}/readings")
+    table, *_ = stored(readings, parse_readings, "readings")
+
+    source = F.concat(F.lit("readings/"), F.col("year").cast("string")).alias("source")
+    found = readings.groupBy("year").agg(one).select(source, F.col("n").alias("n_rows"))
+    loaded = table.groupBy(F.year("reading_date").alias("year")).agg(one).select(source, F.col("n").alias("n_loaded"))
+    by_year = found.join(loaded, "source", "left").na.fill(0, ["n_loaded"])
+    return spark.createDataFrame(report, "source string, n_rows bigint, n_loaded bigint").unionByName(by_year)
