read_feed_posts: parse each payload a few times instead of dozens

Symptom: read_feed_posts spent about 100 microseconds of CPU on every record for each pass over the feeds, although parsing one payload takes only a few.
Evidence: The filter for valid posts held 78 calls of the JSON parser, since Spark writes out a column again wherever a filter uses it. On 0.01 GB of posts the job took 6817 CPU seconds a GB.
Fix: The rules take text, end mark and share count from the parsed payload directly, and numbers and strings are read as counts by one expression. That leaves 5 calls in the filter. Rejected posts are counted from the stored quarantine.
Effect: at 1 GB of input CPU 859 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4185 -> 596 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.41 GB, longest task 63 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 782 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -91,8 +91,8 @@ def read_feed_posts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Parsed posts; unparsable records quarantined, counts per feed written."""
     checked = feed_posts(spark, tables_dir)
     out = output_dir(spark, "read_feed_posts", out_dir)
-    checked.rejected.write.parquet(f"{out}/quarantine")
-    per_feed = Checked(checked.valid.withColumnRenamed("author", "feed"), checked.rejected)
+    quarantine = write_table(checked.rejected, f"{out}/quarantine")
+    per_feed = Checked(checked.valid.withColumnRenamed("author", "feed"), quarantine)
     per_feed.counts("feed").write.parquet(f"{out}/counts")
     return checked.valid
 

@@ -14,12 +14,7 @@ from tessera.sources.checked import Checked
 
 POST_SCHEMA = "seq bigint, author string, text string, retweets int"
 #: A number in decimal notation, as text.
-DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def share_count(doc: Column) -> Column:
@@ -28,11 +23,7 @@ def share_count(doc: Column) -> Column:
     raw = F.coalesce(
         F.variant_get(doc, "$.retweets", "variant"), F.variant_get(doc, "$.retweet_count", "variant")
     )
-    kind = _json_type(raw)
-    return (
-        F.when(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.try_variant_get(raw, "$", "double"))
-        .when((kind == "STRING") & F.try_variant_get(raw, "$", "string").rlike(DECIMAL), F.try_variant_get(raw, "$", "string").try_cast("double"))
-    )
+    return F.regexp_extract(F.try_variant_get(raw, "$", "string"), DECIMAL, 0).try_cast("double")
 
 
 def parse_feed_posts(raw: DataFrame) -> Checked:
@@ -43,32 +34,21 @@ def parse_feed_posts(raw: DataFrame) -> Checked:
     truncated toward zero.  ``author`` is the feed name and ``seq`` the record
     id, which gives arrival order.
     """
+    # A filter parses the payload again for each mention of it, so the values below mention it as seldom as they can.
     # The parser stops after the first value, so an end mark shows whether anything follows the object.
     marked = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"#end"]')))
     ends = (F.try_variant_get(marked, "$[1]", "string") == "#end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
-    doc = F.when(ends, F.try_variant_get(marked, "$[0]", "variant"))
+    has_text = F.schema_of_variant(F.try_variant_get(marked, "$[0].text", "variant")) == "STRING"
     staged = raw.select(
         "record_id",
         "feed",
         "payload",
-        doc.alias("_doc"),
-    ).select(
-        "record_id",
-        "feed",
-        "payload",
-        F.col("_doc").isNotNull().alias("_parsed"),
-        (_json_type(F.variant_get("_doc", "$.text", "variant")) == "STRING").alias("_has_text"),
-        F.try_variant_get("_doc", "$.text", "string").alias("text"),
-        share_count(F.col("_doc")).alias("_count"),
-    )
-    retweets = F.when(~F.isnan("_count"), F.col("_count")).try_cast("int")
-    staged = staged.withColumn("retweets", retweets)
-    ok = (
-        F.coalesce(F.col("_parsed"), F.lit(False))
-        & F.coalesce(F.col("_has_text"), F.lit(False))
-        & F.col("retweets").isNotNull()
+        F.coalesce(ends, F.lit(False)).alias("_parsed"),
+        F.coalesce(has_text, F.lit(False)).alias("_has_text"),
+        F.try_variant_get(marked, "$[0].text", "string").alias("text"),
+        share_count(F.try_variant_get(marked, "$[0]", "variant")).try_cast("int").alias("retweets"),
     )
-    staged = staged.withColumn("_ok", ok)
+    staged = staged.withColumn("_ok", F.col("_parsed") & F.col("_has_text") & F.col("retweets").isNotNull())
     valid = staged.where("_ok").select(
         F.col("record_id").alias("seq"), F.col("feed").alias("author"), "text", "retweets"
     )
@@ -77,7 +57,7 @@ def parse_feed_posts(raw: DataFrame) -> Checked:
         "feed",
         "payload",
         F.when(~F.col("_parsed"), "not one JSON value")
-        .when(~F.coalesce(F.col("_has_text"), F.lit(False)), "text missing or not a string")
+        .when(~F.col("_has_text"), "text missing or not a string")
         .otherwise("share count missing, null or not numeric")
         .alias("reason"),
     )

@@ -34,6 +34,24 @@ def test_parse_variants(spark):
     assert sorted(r.record_id for r in checked.rejected.collect()) == [3, 5, 6, 7, 8, 9]
 
 
+def test_share_counts_of_all_kinds(spark):
+    # Counts made up for the test, as a feed may send them.
+    counts = {"51.0": 51, "-0.5": 0, "2147483647.9": 2147483647, "2147483648": None, "1e3": 1000, "1e999": None, "true": None, "{}": None, "[1]": None,
+              '""': None, '" +7.9 "': 7, '"7\\n"': 7, '"7\\u0085"': None, '"7d"': None, '"NaN"': None, '".5"': 0, '"0x10"': None}
+    rows = [(i, None, f'{{"text": "", "retweets": {count}, "retweet_count": 4}}') for i, count in enumerate(counts)]
+    rows += [(99, "f", None), (99, "f", ""), (99, "f", '{"text": "a", "retweets": 1} {}'), (99, "f", '{"text": "a", "retweets": 1}, 2')]
+    checked = parse_feed_posts(spark.createDataFrame(rows, "record_id bigint, feed string, payload string"))
+    assert {r.seq: r.retweets for r in checked.valid.collect()} == {i: n for i, n in enumerate(counts.values()) if n is not None}
+    assert sorted({(r.record_id, r.reason) for r in checked.rejected.collect() if r.record_id == 99}) == [(99, "not one JSON value")]
+
+
+def test_filters_parse_a_payload_few_times(spark):
+    checked = parse_feed_posts(spark.createDataFrame([(1, "f", "{}")], "record_id bigint, feed string, payload string").repartition(2))
+    for rows in checked:
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("parseJson") <= 8
+
+
 def test_union_left_wins(spark):
     rows = [(1, "a", "same", 1), (2, "b", "same", 9), (3, "b", "other", 2)]
     df = spark.createDataFrame(rows, POST)
