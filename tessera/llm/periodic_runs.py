op13: search only texts that repeat a passage, and report each run once

Symptom: Finding periodic runs took 1086 CPU seconds a GB, three quarters of it in Python, and most of its shuffle was pieces of runs that were thrown away later.
Evidence: On 0.51 GB of documents every text went through all octaves of periods twice, though only 15 in a hundred hold a tile to solve. Solving gave 13.7 million pieces, mostly for multiples of a shorter period.
Fix: A text in which no eight words in a row occur twice is skipped at once, and the pass for texts without runs stops at the first tile. Solving leaves out multiples of a period that holds anyway, which saves one exchange, and looks only at the places it needs.
Effect: at 0.6 GB of input CPU 714 -> 473 s, shuffle 0.37 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 218 -> 104 MB; at 6 GB of input CPU 5113 -> 2977 s, shuffle 4.04 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 12.81 GB, longest task 85 -> 32 s, peak JVM execution memory of a task 545 -> 172 MB; with hot keys, at 0.6 GB of input CPU 529 -> 423 s, shuffle 0.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 208 -> 106 MB.

@@ -32,12 +32,11 @@ FIRST_STEP = 8
 _TILE = "struct<at:int,boundary:int,step:int,low:int,high:int,words:array<int>>"
 
 
-def z_function(values: list[int]) -> list[int]:
-    """For each place, how many values from there on equal those from the start on."""
-    n, z, left, right = len(values), [0] * len(values), 0, 0
-    if n:
-        z[0] = n
-    for i in range(1, n):
+def z_function(values: list[int], count: int) -> list[int]:
+    """For each of the first ``count`` places, how many values from there on equal those from the start on."""
+    n, left, right = len(values), 0, 0
+    z = [n] + [0] * (min(n, count) - 1)
+    for i in range(1, len(z)):
         k = min(right - i, z[i - left]) if i < right else 0
         while i + k < n and values[k] == values[i + k]:
             k += 1
@@ -55,13 +54,16 @@ def octaves(n_words: int) -> Iterator[tuple[int, int, int]]:
         step, low, high = high, high, 2 * high
 
 
-def tiles(hashes: np.ndarray) -> list[dict]:
+def tiles(hashes: np.ndarray) -> Iterator[dict]:
     """The tiles of a text, given as the hashes of its words, that can lie in a run.
 
     In a run the ``step`` words from some boundary on, and from one tile to the
     next, occur again a period later.
     """
-    found, width, windows, codes = [], FIRST_STEP, window_hashes(hashes, FIRST_STEP), None
+    width, windows, codes = FIRST_STEP, window_hashes(hashes, FIRST_STEP), None
+    ordered = np.sort(windows)
+    if not (ordered[1:] == ordered[:-1]).any():  # most texts: a run would repeat some window
+        return
     for step, low, high in octaves(len(hashes)):
         if width < step:  # windows twice as long; a chance hit does no harm
             windows, width = windows[:-width] * np.uint64(0x9E3779B97F4A7C15) + windows[width:], step
@@ -72,22 +74,27 @@ def tiles(hashes: np.ndarray) -> list[dict]:
         for boundary in starts[(later == windows[starts, None]).any(axis=1)].tolist():
             codes = np.unique(hashes, return_inverse=True)[1].astype(np.int32) if codes is None else codes
             first = max(0, boundary - step)
-            found.append({"at": first, "boundary": boundary - first, "step": step, "low": low, "high": high, "words": codes[first : boundary + 4 * step]})
-    return found
+            yield {"at": first, "boundary": boundary - first, "step": step, "low": low, "high": high, "words": codes[first : boundary + 4 * step]}
 
 
-def solve(tile: dict) -> list[tuple[int, int, int]]:
-    """Period, start and end of the pieces of runs around the boundary of ``tile``."""
-    words, boundary, high = tile["words"], tile["boundary"], tile["high"]
-    right = z_function(words[boundary:])
+def solve(at: int, boundary: int, step: int, low: int, high: int, words: list[int]) -> list[tuple[int, int, int]]:
+    """Period, start and end of the pieces of runs around the boundary of a tile.
+
+    A run also holds with each multiple of its period.  These are left out: they
+    start and end where it does.
+    """
+    right = z_function(words[boundary:], high)
+    periods = [period for period in range(low, len(right)) if right[period] >= step]
+    multiples: set[int] = set()
+    for period in range(1, len(right) // 2 + 1) if periods else ():
+        if right[period] >= period and period not in multiples:
+            multiples.update(range(2 * period, period + right[period] + 1, period))
+    periods = [period for period in periods if period not in multiples]
+    if not periods:
+        return []
     behind = words[: boundary + high - 1][::-1]
-    left = z_function([*words[:boundary][::-1], -1, *behind])
-    pieces = []
-    for period in range(tile["low"], min(high, len(right))):
-        if right[period] >= tile["step"]:
-            back = left[1 + len(behind) - period]
-            pieces.append((period, tile["at"] + boundary - back, tile["at"] + boundary + period + right[period]))
-    return pieces
+    left = z_function([*words[:boundary][::-1], -1, *behind], 2 + len(behind) - low)
+    return [(period, at + boundary - left[1 + len(behind) - period], at + boundary + period + right[period]) for period in periods]
 
 
 def stitch(pieces: DataFrame) -> DataFrame:
@@ -98,9 +105,7 @@ def stitch(pieces: DataFrame) -> DataFrame:
     whole = numbered.groupBy("id", "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     length = F.col("end") - F.col("start")
     long_enough = whole.where(length >= F.greatest(F.lit(LEAST_WORDS), LEAST_PERIODS * F.col("period")))
-    # A run also holds with each multiple of its period.
-    least = long_enough.groupBy("id", "start", "end").agg(F.min("period").alias("period"))
-    return least.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", length.alias("length"), "period"))).alias("runs"))
+    return long_enough.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", length.alias("length"), "period"))).alias("runs"))
 
 
 def collapse_runs(docs: DataFrame) -> DataFrame:
@@ -122,17 +127,19 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for k, text in enumerate(batch["text"]):
-                if found := tiles(hashes(text)):
+                if found := list(tiles(hashes(text))):
                     row += 1
                     yield pa.RecordBatch.from_arrays([pa.array([row]), *batch.slice(k, 1).columns, pa.array([found], tile_lists)], ["id", "text", "row", "tiles"])
 
     def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not tiles(hashes(text)) for text in batch["text"]], pa.bool_()))
+            yield batch.filter(pa.array([next(tiles(hashes(text)), None) is None for text in batch["text"]], pa.bool_()))
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(row_id, *piece) for row_id, tile in zip(batch["id"].to_pylist(), batch["tile"]) for piece in solve(tile.as_py())]
+            *numbers, words = batch["tile"].flatten()
+            parts = zip(batch["id"].to_pylist(), *(column.to_pylist() for column in numbers), words)
+            rows = [(row_id, *piece) for row_id, *tile, part in parts for piece in solve(*tile, part.values.to_numpy().tolist())]
             columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "period", "start", "end"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tessera.llm import periodic_runs
+from tessera.llm.hashing import word_hashes
 
 
 def runs(words: list[str]) -> list[tuple[int, int, int]]:
@@ -42,5 +43,18 @@ def test_runs_equal_a_search_of_all_periods(spark):
     assert periodic_runs.collapse_runs(docs).count() == len(rows)
 
 
+def test_a_tile_tells_each_run_once():
+    tile = {"at": 100, "boundary": 8, "step": 8}
+    assert periodic_runs.solve(**tile, low=1, high=8, words=[1, 2] * 20) == [(2, 100, 140)]
+    assert periodic_runs.solve(**tile, low=8, high=16, words=[1, 2] * 20) == []
+    assert periodic_runs.solve(**tile, low=8, high=16, words=[*range(9)] * 4) == [(9, 100, 136)]
+
+
+def test_texts_that_repeat_no_window_have_no_tiles():
+    words = [f"w{k}" for k in range(40)]
+    plain, again = (word_hashes(" ".join(text).encode()) for text in (words, words[:8] * 3))
+    assert list(periodic_runs.tiles(plain)) == [] and next(periodic_runs.tiles(again))["at"] == 0
+
+
 def test_empty_table(spark):
     assert periodic_runs.collapse_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
